@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # CSV dialect of the report files: header row, NULL as an empty field, fields with
-# commas, quotes or line breaks quoted, quotes doubled inside them.
+# commas, quotes or line breaks quoted, quotes doubled inside them, surrounding
+# spaces kept.
 CSV_OPTIONS: dict[str, str] = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
     "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
