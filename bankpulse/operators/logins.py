@@ -64,15 +64,26 @@ def latest_login_date(logins: DataFrame) -> DataFrame:
     return logins.agg(F.to_date(F.max("login_time")).alias("anchor"))
 
 
+def resolve_anchor(channel_activity: DataFrame):
+    """The anchor date of the tables: the latest customer login date, or ``None`` without logins.
+
+    One small job: a scan with a map-side partial maximum (a maximum needs no
+    de-duplication). Only that single value reaches the driver.
+    """
+    row = latest_login_date(customer_login_rows(channel_activity)).first()
+    return None if row is None else row["anchor"]
+
+
 def anchor_column(channel_activity: DataFrame, anchor=None) -> Column:
-    """The anchor as a column: a literal when given, else a scalar subquery.
+    """The anchor as a date literal, resolved from the data when not given.
 
-    The subquery takes the maximum over the raw login rows: a maximum needs no
-    de-duplication, so it is a single scan with a map-side partial aggregate.
+    A literal (rather than a subquery) lets Catalyst fold every window bound and push
+    the date ranges into the Parquet scan, and is evaluated once per run.
     """
-    if anchor is not None:
-        return F.lit(str(anchor)).cast("date")
-    return latest_login_date(customer_login_rows(channel_activity)).scalar()
+    value = anchor if anchor is not None else resolve_anchor(channel_activity)
+    if value is None:
+        return F.lit(None).cast("date")
+    return F.lit(str(value)).cast("date")
 
 
 def success_flag(status: Column | str = "login_status") -> Column:

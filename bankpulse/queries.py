@@ -17,7 +17,8 @@ from bankpulse.plans.daily_run import daily_report_run as run_daily_reports
 from bankpulse.plans.engagement import EngagementPlan
 from bankpulse.session import fresh_work_path
 from bankpulse.sources import files
-from bankpulse.sources.tables import Tables, required_columns_check as check_columns
+from bankpulse.sources.tables import Tables, required_columns_check as check_columns, table_path
+from bankpulse.streaming import feeds
 
 
 def _plan(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CONFIG) -> EngagementPlan:
@@ -417,3 +418,64 @@ def daily_report_run(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_work_path(spark, "daily-reports")
     return run_daily_reports(spark, root, out, DEFAULT_CONFIG)
 
+
+
+# -- streams ---------------------------------------------------------------------------------
+# Each stream reads the table as its feed until no input is left (available-now
+# trigger), keeping its checkpoint and results in a fresh shared folder.
+
+
+def _run_stream(spark: SparkSession, label: str, start) -> str:
+    work = fresh_work_path(spark, label)
+    query = start(work)
+    query.awaitTermination()
+    return work
+
+
+def login_event_ingest(spark: SparkSession, root: str) -> DataFrame:
+    source = table_path(root, "channel_activity")
+    work = _run_stream(
+        spark, "login-event-ingest", lambda w: feeds.login_event_ingest(spark, source, f"{w}/table", f"{w}/checkpoint")
+    )
+    return feeds.read_event_table(spark, f"{work}/table").select(
+        "event_id", "username", "application", "transaction_type", "event_message", "event_time", "ingested_at",
+        "event_detail", "event_date",
+    )
+
+
+def txn_ingest_upsert(spark: SparkSession, root: str) -> DataFrame:
+    source = table_path(root, "digital_txns")
+    work = _run_stream(
+        spark, "txn-ingest-upsert", lambda w: feeds.txn_ingest_upsert(spark, source, f"{w}/table", f"{w}/checkpoint")
+    )
+    return feeds.read_txn_table(spark, f"{work}/table")
+
+
+def streaming_daily_login_counts(spark: SparkSession, root: str) -> DataFrame:
+    source = table_path(root, "channel_activity")
+    work = _run_stream(
+        spark,
+        "daily-login-counts",
+        lambda w: feeds.streaming_daily_login_counts(spark, source, f"{w}/store", f"{w}/counts", f"{w}/checkpoint"),
+    )
+    return feeds.read_daily_login_counts(spark, f"{work}/counts")
+
+
+def streaming_hourly_txn_totals(spark: SparkSession, root: str) -> DataFrame:
+    source = table_path(root, "digital_txns")
+    work = _run_stream(
+        spark,
+        "hourly-txn-totals",
+        lambda w: feeds.streaming_hourly_txn_totals(spark, source, f"{w}/store", f"{w}/totals", f"{w}/checkpoint"),
+    )
+    return feeds.read_hourly_txn_totals(spark, f"{work}/totals")
+
+
+def streaming_last_login(spark: SparkSession, root: str) -> DataFrame:
+    source = table_path(root, "channel_activity")
+    work = _run_stream(
+        spark,
+        "last-login",
+        lambda w: feeds.streaming_last_login(spark, source, f"{w}/store", f"{w}/latest", f"{w}/checkpoint"),
+    )
+    return feeds.read_last_login(spark, f"{work}/latest")

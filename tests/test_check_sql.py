@@ -12,11 +12,12 @@ from bankpulse.operators import (
     transactions_sql,
 )
 from bankpulse.plans import engagement_sql, status_sql
+from bankpulse.streaming import feeds_sql
 
 from compare import assert_same_rows
 from conftest import duck
 
-MODULES = [accounts_sql, campaigns_sql, logins_sql, metrics_sql, onboarding_sql, transactions_sql, engagement_sql, status_sql]
+MODULES = [accounts_sql, campaigns_sql, logins_sql, metrics_sql, onboarding_sql, transactions_sql, engagement_sql, status_sql, feeds_sql]
 CHECKS = sorted(
     (name.lower(), sql)
     for module in MODULES
