@@ -52,3 +52,18 @@ def assert_same_rows(spark_df, con, sql, ordered=False):
         raise AssertionError(
             f"rows differ: spark {len(got)} vs sql {len(want)}\nonly spark: {only_g}\nonly sql: {only_w}"
         )
+
+
+TABLES = [
+    "region_dim", "branch_dim", "bank_customers", "customer_details", "bank_accounts", "account_snapshots",
+    "enrol_connect", "enrol_onboard", "channel_activity", "digital_txns", "ledger_postings", "follow_up_contacts",
+]
+
+
+def duck(folder: str):
+    import duckdb
+
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con

@@ -6,17 +6,15 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = [
-    "region_dim", "branch_dim", "bank_customers", "customer_details", "bank_accounts", "account_snapshots",
-    "enrol_connect", "enrol_onboard", "channel_activity", "digital_txns", "ledger_postings", "follow_up_contacts",
-]
-
 
 def data_dir(scale: str) -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
-    return os.path.join(root, scale)
+    folder = os.path.join(root, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is not present")
+    return folder
 
 
 @pytest.fixture(scope="session")
@@ -46,14 +44,10 @@ def sf001():
 
 
 @pytest.fixture(scope="session")
-def sf0001():
-    return data_dir("sf0.001")
-
+def odd():
+    return data_dir("odd")
 
-def duck(folder: str):
-    import duckdb
 
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
+@pytest.fixture(scope="session")
+def sf0001():
+    return data_dir("sf0.001")
