@@ -7,6 +7,7 @@ rerun after a stop at any point leaves the same folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV dialect of the report files: header row, NULL as an empty field, fields with
@@ -24,6 +25,11 @@ CSV_OPTIONS: dict[str, str] = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# On read, a quoted empty field ("") yields the reader's ``emptyValue`` text, and an
+# ``emptyValue`` equal to ``nullValue`` would turn it into NULL. Empty strings are
+# therefore read as this marker (a lone NUL character) and mapped back to "".
+EMPTY_MARKER = "\u0000"
+
 
 def csv_export(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of comma-separated part files with a header, replacing ``path``."""
@@ -31,8 +37,25 @@ def csv_export(df: DataFrame, path: str) -> None:
 
 
 def csv_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a report folder back with its declared schema (quoted line breaks allowed)."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+    """Read a report folder back with its declared schema (quoted line breaks allowed).
+
+    An empty field reads as NULL and a quoted empty field as an empty string.
+    """
+    raw = (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("emptyValue", EMPTY_MARKER)
+        .option("multiLine", "true")
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+    restored = [
+        F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*restored)
 
 
 def csv_round_trip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
