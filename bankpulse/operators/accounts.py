@@ -7,11 +7,12 @@ adaptive execution, which measures sizes at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankpulse.functions.classify import age_bracket, customer_segment
 from bankpulse.functions.text import clean_branch_name, clean_contact
+from bankpulse.operators.grouping import with_group_measures
 
 DEMOGRAPHIC_COLUMNS = [
     "name",
@@ -112,19 +113,19 @@ def account_summary(snapshot: DataFrame, bank_accounts: DataFrame, customer_deta
     ``no_accounts`` counts distinct open dates by default (accounts opened together
     count once); ``count_by="account_number"`` counts accounts. Status is ``A`` when any
     status is ``A``, else ``D``; customers with only NULL statuses are left out. The
-    per-customer window runs on the pairing, which is already partitioned by customer.
+    per-customer measures are aggregated on the pairing, which is already partitioned
+    by customer, and joined back to it.
     """
     pairs = _account_pairs(snapshot, bank_accounts, branch_dim, customer_details).filter(F.col("customer_id").isNotNull())
-    per_customer = Window.partitionBy("customer_id")
-    status = (
-        F.when(F.max((F.col("account_status") == "A").cast("int")).over(per_customer) == 1, "A")
-        .when(F.count("account_status").over(per_customer) > 0, "D")
-    )
-    with_measures = pairs.select(
-        "*",
-        F.min("account_open_date").over(per_customer).alias("joined_date"),
-        F.size(F.collect_set(count_by).over(per_customer)).cast("long").alias("no_accounts"),
+    is_active = (F.col("account_status") == "A").cast("int")
+    status = F.when(F.max(is_active) == 1, "A").when(F.count("account_status") > 0, "D")
+    with_measures = with_group_measures(
+        pairs,
+        "customer_id",
+        F.min("account_open_date").alias("joined_date"),
+        F.count_distinct(count_by).cast("long").alias("no_accounts"),
         status.alias("status"),
+        null_keys=False,
     )
     return (
         with_measures.filter(F.col("status").isNotNull() & F.col("account_open_date").eqNullSafe(F.col("joined_date")))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankpulse.functions.text import normalize_key
 from bankpulse.functions.time import midnight, six_month_start
+from bankpulse.operators.grouping import with_group_measures
 
 REGISTERED = "Registered"
 NOT_REGISTERED = "Not-registered"
@@ -33,19 +34,29 @@ def onboarded_profiles(enrol_connect: DataFrame, enrol_onboard: DataFrame, bank_
     The first source also takes the customer's earliest trust date; the second keeps
     its own. Rows identical in both sources appear twice.
     """
-    per_customer = Window.partitionBy("customer_id")
-    first = enrol_connect.select(
+    connect = with_group_measures(
+        enrol_connect.select("customer_id", "trust_flag", "trust_date", "contract_created", "contract_number"),
+        "customer_id",
+        F.min("trust_date").alias("_first_trust"),
+        F.min("contract_created").alias("_first_created"),
+    )
+    first = connect.select(
         "customer_id",
         F.col("trust_flag").alias("status"),
-        F.min("trust_date").over(per_customer).alias("trust_date"),
-        F.min("contract_created").over(per_customer).alias("onboarded_date"),
+        F.col("_first_trust").alias("trust_date"),
+        F.col("_first_created").alias("onboarded_date"),
         F.col("contract_number").cast("string").alias("username"),
     ).distinct()
-    second = enrol_onboard.select(
+    onboard = with_group_measures(
+        enrol_onboard.select("customer_id", "status", "trust_date", "onboarded_date", "contract_number"),
+        "customer_id",
+        F.min("onboarded_date").alias("_first_onboarded"),
+    )
+    second = onboard.select(
         "customer_id",
         "status",
         "trust_date",
-        F.min("onboarded_date").over(per_customer).alias("onboarded_date"),
+        F.col("_first_onboarded").alias("onboarded_date"),
         F.col("contract_number").alias("username"),
     ).distinct()
     phones = bank_customers.select("customer_id", "phone")

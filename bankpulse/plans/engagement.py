@@ -19,6 +19,7 @@ from bankpulse.functions.classify import INACTIVE_SENTINEL, age_bracket, custome
 from bankpulse.functions.text import clean_contact
 from bankpulse.functions.time import elapsed_days, midnight, round_half_even_int
 from bankpulse.operators import accounts, logins, onboarding, transactions
+from bankpulse.operators.grouping import with_group_measures
 from bankpulse.sources.tables import Tables
 
 PERSONA_NONE = "Never logged in"
@@ -307,12 +308,13 @@ class EngagementPlan:
         else:
             raise ValueError(f"unknown rollup {rollup!r}")
         named = F.col("username").isNotNull()
-        per_customer = Window.partitionBy("customer_id")
-        kept = kept.select(
-            "*",
-            F.size(F.collect_set("username").over(per_customer)).cast("long").alias("no_profiles"),
-            F.sum(F.when(named, F.col("total_txns")).otherwise(0)).over(per_customer).cast("long").alias("all_txns"),
-            F.max("last_login_attempt").over(per_customer).alias("highest_login"),
+        kept = with_group_measures(
+            kept,
+            "customer_id",
+            F.count_distinct("username").cast("long").alias("no_profiles"),
+            F.sum(F.when(named, F.col("total_txns")).otherwise(0)).cast("long").alias("all_txns"),
+            F.max("last_login_attempt").alias("highest_login"),
+            null_keys=False,
         )
         if rollup == "all_profiles":
             kept = one_row_per(kept, ["customer_id"])
