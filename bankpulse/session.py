@@ -27,23 +27,26 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    On a local master with no folder configured, a fresh temporary folder is made
-    and registered; on a cluster an unset folder is an error, because a
-    machine-local path would not survive the loss of an executor.
+    A folder already registered with the context is used as it is. On a local master
+    with no folder configured, a fresh temporary folder is made and registered with
+    the context (the setting itself cannot change once the session runs); on a
+    cluster an unset folder is an error, because a machine-local path would not
+    survive the loss of an executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    registered = sc.getCheckpointDir()
+    if registered:
+        return registered
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="bankpulse-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
 
 
 def fresh_work_path(spark: SparkSession, label: str) -> str:

@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -20,6 +19,7 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
+    from bankpulse.session import shared_work_dir
 
     session = (
         SparkSession.builder.master("local[*]")
@@ -32,9 +32,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="bankpulse-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
+    # Uses spark.checkpoint.dir when the session has one, else a fresh local folder.
+    shared_work_dir(session)
     yield session
 
 
