@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -18,6 +19,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
 
+#: Applications whose executors have been given this package.
+_SHIPPED: set[str] = set()
+
 
 def apply_recommended_conf(spark: SparkSession) -> None:
     for key, value in RECOMMENDED_CONF.items():
@@ -76,3 +80,20 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Give Python tasks this package, once per application, wherever they run.
+
+    Needed by jobs with Python functions, unless the executors have the package installed.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="bankpulse-code-")
+    archive = shutil.make_archive(
+        os.path.join(folder, "bankpulse_code"), "zip", os.path.dirname(package), os.path.basename(package)
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
