@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = " \t\n\x0b\x0c\r"
+SALTS = 32
 
 
 def text_lines(text: Column) -> Column:
@@ -56,10 +57,13 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
         .count()
         .where(F.col("count") >= min_documents)
     )
+    # A line in a third of all documents meets its key in many tasks, not in one.
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
     dropped = (
         rows.select("row_key", "row_check", F.posexplode(hashes).alias("position", "line"))
         .where("line IS NOT NULL")
-        .join(common, "line", "left_semi")
+        .withColumn("salt", F.pmod("row_key", F.lit(SALTS)).cast("int"))
+        .join(common.select("line", salts), ["line", "salt"], "left_semi")
         .groupBy("row_key", "row_check")
         .agg(F.array_sort(F.collect_set("position")).alias("positions"))
     )
