@@ -34,10 +34,10 @@ BLOCK_SCHEMA = (
     "shard int, block int, first_id long, n_ids int, n_escapes int, words binary, "
     "doc_ids array<long>, doc_ends array<int>"
 )
-#: White space as the tokenizer's split pattern knows it. A piece is such a run with the word after it.
-_BLANK = r"\t-\r \x85\xa0  -     　"
-_PIECE = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
-_KNOWN_PIECES, _TEXTS_AT_ONCE = 500_000, 200
+#: Words that an encoder remembers, texts that it splits and characters that it encodes at a time.
+_KNOWN_WORDS, _TEXTS_AT_ONCE, _CHARS_AT_ONCE = 500_000, 200, 5_000
+#: A space with more white space after it, which the tokenizer splits by what follows.
+_BLANK_RUN = re.compile(r" \s")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -46,11 +46,11 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-class PieceEncoder:
+class WordEncoder:
     """Encodes texts word by word, each different word once as long as it is remembered.
 
-    The tokenizer never joins what stands before a run of white space with the run, so
-    the pieces give the ids of the whole text.
+    The tokenizer starts a token at every single space, so that words with the space before
+    them give the ids of the whole text. Texts with longer runs of blanks are encoded whole.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -58,24 +58,48 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True
+        vocabulary = self._tokenizer.get_vocab()
+        # In a byte-level vocabulary each character of a token stands for one byte.
+        self._n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._known: dict[str, bytes] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode words, each after a space, many in one string, and part the ids by their bytes."""
+        groups, size = [[]], 0
+        for word in words:
+            if size > _CHARS_AT_ONCE:
+                groups.append([])
+                size = 0
+            groups[-1].append(word)
+            size += len(word) + 1
+        texts = [" " + " ".join(group) for group in groups]
+        for group, found in zip(groups, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = np.cumsum([len(word.encode()) + 1 for word in group])
+            cuts = (4 * np.searchsorted(np.cumsum(self._n_bytes[ids]), ends, side="right")).tolist()
+            data = ids.tobytes()
+            self._known.update(zip(group, map(data.__getitem__, map(slice, [0, *cuts], cuts))))
+
     def __call__(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            split = [_PIECE.findall(text or "") for text in texts[start : start + _TEXTS_AT_ONCE]]
-            if len(self._known) > _KNOWN_PIECES:
+            some = [text or "" for text in texts[start : start + _TEXTS_AT_ONCE]]
+            split = [None if _BLANK_RUN.search(text) else text.split(" ") for text in some]
+            if len(self._known) > _KNOWN_WORDS:
                 self._known.clear()
-            new = list({piece for pieces in split for piece in pieces} - self._known.keys())
-            found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self._known.update((piece, array("I", x.ids).tobytes()) for piece, x in zip(new, found))
-            for pieces in split:
-                yield np.frombuffer(b"".join(map(self._known.__getitem__, pieces)), "<u4")
+            new = {word for words in split if words for word in words[1:]} - self._known.keys()
+            if new:
+                self._learn(list(new))
+            heads = [words[0] if words else text for text, words in zip(some, split)]
+            for head, words in zip(self._tokenizer.encode_batch_fast(heads, add_special_tokens=False), split):
+                ids = [array("I", head.ids).tobytes(), *map(self._known.__getitem__, (words or [])[1:])]
+                yield np.frombuffer(b"".join(ids), "<u4")
 
 
 @lru_cache(maxsize=1)
-def piece_encoder(tokenizer: str) -> PieceEncoder:
-    return PieceEncoder(tokenizer)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    return WordEncoder(tokenizer)
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, int]:
@@ -85,7 +109,7 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, int]:
     if not size:
         return np.empty(0, np.uint64), 0
     # From each id on, the most ids that fit into one word: all those in reach must be narrow.
-    narrow = np.searchsorted(np.uint64(1) << np.arange(61, dtype=np.uint64), ids, side="right").astype(np.uint8)
+    narrow = np.frexp(ids.astype(np.float64))[1].astype(np.uint8)
     widest, reach, fits = narrow, 1, np.full(size, ESCAPE, np.uint8)
     for selector in range(len(COUNTS) - 1, -1, -1):
         count = COUNTS[selector]
@@ -101,9 +125,11 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, int]:
     selectors = fits[starts]
     words = selectors.astype(np.uint64) << np.uint64(60)
     for selector in np.unique(selectors[selectors != ESCAPE]):
-        count, mine = COUNTS[selector], selectors == selector
+        count, mine = COUNTS[selector], np.flatnonzero(selectors == selector)
+        packed, first = words[mine], starts[mine]
         for k in range(count):
-            words[mine] |= ids[starts[mine] + k] << np.uint64(k * (60 // count))
+            packed |= ids[first + k] << np.uint64(k * (60 // count))
+        words[mine] = packed
     escaped = ids[starts[selectors == ESCAPE]]
     return np.concatenate([words, escaped]), len(escaped)
 
@@ -136,7 +162,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, shard = piece_encoder(shared.value), TaskContext.get().partitionId()
+        encoder, shard = word_encoder(shared.value), TaskContext.get().partitionId()
         held: list[tuple[int | None, np.ndarray]] = []
         size, first, block = 0, 0, 0
 
