@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankpulse.llm import byte_bpe, language_id, line_dedup, source_mix, token_files, url_filter
+from bankpulse.llm import byte_bpe, language_id, line_dedup, near_dedup, source_mix, token_files, url_filter
 from bankpulse.session import fresh_work_path, ship_package
 
 #: Site rules of the crawl: English and French sections that are known, and those that are not wanted.
@@ -75,3 +75,9 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
         _table(spark, folder, "documents", "doc_id", "text"), path, token_files.read_tokenizer()
     )
     return token_files.read_token_files(spark, path)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicate documents that each document belongs to."""
+    found = near_dedup.near_duplicate_classes(_table(spark, folder, "documents", "doc_id", "text"))
+    return found.select("doc_id", "class_id")
