@@ -35,7 +35,7 @@ BLOCK_SCHEMA = (
     "doc_ids array<long>, doc_ends array<int>"
 )
 #: Words that an encoder remembers, texts that it splits and characters that it encodes at a time.
-_KNOWN_WORDS, _TEXTS_AT_ONCE, _CHARS_AT_ONCE = 500_000, 200, 5_000
+_KNOWN_WORDS, _TEXTS_AT_ONCE, _CHARS_AT_ONCE = 1_000_000, 500, 2_000
 #: A space with more white space after it, which the tokenizer splits by what follows.
 _BLANK_RUN = re.compile(r" \s")
 
@@ -88,7 +88,7 @@ class WordEncoder:
             split = [None if _BLANK_RUN.search(text) else text.split(" ") for text in some]
             if len(self._known) > _KNOWN_WORDS:
                 self._known.clear()
-            new = {word for words in split if words for word in words[1:]} - self._known.keys()
+            new = set().union(*[words[1:] for words in split if words]).difference(self._known)
             if new:
                 self._learn(list(new))
             heads = [words[0] if words else text for text, words in zip(some, split)]
