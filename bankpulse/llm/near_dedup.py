@@ -8,8 +8,9 @@ levels double from one process to the next, so that a heavy shingle costs few pr
 and a process ends once its next point comes too late for every component.
 
 Texts that agree in all components of a band meet in a bucket. There each is compared with
-the bucket's leaders only, on the full bags; links join texts to classes. New leaders are
-drawn among texts of different classes until a round finds no link.
+the bucket's leaders only, on the full bags; links join texts to classes. The first round
+looks at two bands, which gathers most of a large group. From then on each class sends one
+member to a bucket, drawn anew in every round, until a round finds no link.
 """
 
 from __future__ import annotations
@@ -27,10 +28,11 @@ from bankpulse.session import fresh_work_path
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 26, 5
+FIRST_BANDS = 2
 SIGNATURE = BANDS * BAND_ROWS
 SPREAD = 16
 #: Bytes of text whose signatures are computed together.
-STRETCH = 2_000_000
+STRETCH = 400_000
 _PRIMES = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(8)], np.uint64)
 
 
@@ -187,68 +189,77 @@ def _spread(df: DataFrame) -> DataFrame:
     return df.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
 
 
+def _members(texts: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """``node, component, bucket`` for each bucket of each text; a text without class is its own."""
+    labelled = texts.withColumn("component", F.col("node"))
+    if classes is not None:
+        labelled = texts.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return labelled.select("node", "component", F.explode("buckets").alias("bucket"))
+
+
 def _leader_pairs(members: DataFrame, salt: int) -> DataFrame:
-    """Pair each text with two leaders of its bucket, where those belong to another class.
+    """In each bucket, pair one text of every class with two leaders from among them.
 
-    ``members`` has ``bucket, node, component``. Within a bucket the order of the texts is that of
-    their exclusive or with a hash of the bucket, and so different in every bucket and round.
+    One leader comes from the class with most texts there, which is the likeliest to have
+    missed some, the other from any. The order of the texts is that of their exclusive or with
+    a hash of the bucket and the salt, and so different in every bucket and round.
     """
     key = F.xxhash64("bucket", F.lit(salt))
-    ranked = members.withColumn("rank", F.col("node").bitwiseXOR(key))
+    rank = F.col("node").bitwiseXOR(key)
+    sent = members.groupBy("bucket", "component").agg(F.min(rank).alias("rank"), F.count("*").alias("n_texts"))
     leaders = (
-        ranked.groupBy("bucket")
-        .agg(
-            F.min("rank").alias("low"),
-            F.max("rank").alias("high"),
-            F.min("component").alias("one"),
-            F.max("component").alias("other"),
-        )
-        .where("one != other")
-        .select("bucket", F.explode(F.array("low", "high")).alias("rank"))
-        .select("bucket", F.col("rank").bitwiseXOR(key).alias("leader"))
+        sent.groupBy("bucket")
+        .agg(F.max_by("rank", "n_texts").alias("low"), F.max("rank").alias("high"), F.count("*").alias("n_classes"))
+        .where("n_classes > 1")
     )
-    placed = members.withColumn("part", F.pmod("node", F.lit(SPREAD)).cast("int"))
-    return (
-        placed.join(_spread(leaders), ["bucket", "part"])
-        .where("node != leader")
-        .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-        .distinct()
+    node, part = F.col("rank").bitwiseXOR(key), F.pmod("rank", F.lit(SPREAD)).cast("int")
+    met = sent.withColumn("part", part).join(_spread(leaders), ["bucket", "part"])
+    ends = [F.struct(F.least(node, x).alias("a"), F.greatest(node, x).alias("b")) for x in (F.col("low").bitwiseXOR(key), F.col("high").bitwiseXOR(key))]
+    return met.select(F.explode(F.array(*ends)).alias("pair")).select("pair.*").where("a != b").distinct()
+
+
+def _still_open(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts with those of their buckets in which pairs of different classes are left to compare.
+
+    A bucket of two texts is done with after one comparison.
+    """
+    members = _members(texts, classes)
+    mixed = (
+        members.groupBy("bucket")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n_texts"))
+        .where("low != high AND n_texts > 2")
     )
+    placed = members.withColumn("part", F.pmod("node", F.lit(SPREAD)).cast("int"))
+    kept = placed.join(_spread(mixed.select("bucket")), ["bucket", "part"], "left_semi")
+    return kept.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
 
 
 def near_duplicate_texts(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``node, component``: the class of every text that has a near duplicate with other text."""
-    texts = docs.select(text_node(F.col("text")).alias("node"), _bands(F.col("text")).alias("bands"))
-    signed = _written(texts.where("bands IS NOT NULL"), "signatures").dropDuplicates(["node"])
-    buckets = signed.select("node", F.explode("bands").alias("bucket"))
-    # Only buckets with different texts go on.
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    placed = buckets.withColumn("part", F.pmod("node", F.lit(SPREAD)).cast("int"))
-    members = _written(placed.join(_spread(shared.select("bucket")), ["bucket", "part"]).select("bucket", "node"), "buckets")
-    chosen = docs.select(text_node(F.col("text")).alias("node"), "text").join(
-        members.select("node").distinct(), "node", "left_semi"
-    )
-    bagged = _written(chosen.select("node", _bags(F.col("text")).alias("bag")).dropDuplicates(["node"]), "bags")
+    node = text_node(F.col("text")).alias("node")
+    signed = _written(docs.select(node, _bands(F.col("text")).alias("buckets")).where("buckets IS NOT NULL"), "signatures")
+    texts = signed.dropDuplicates(["node"])
+    bagged = docs.sparkSession.createDataFrame([], "node long, bag binary")
     links, classes, salt = None, None, 0
     while True:
-        current = members.withColumn("component", F.col("node"))
-        if classes is not None:
-            current = members.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        pairs = _leader_pairs(current, salt)
-        if classes is not None:
-            # Pairs within a class need no comparison.
-            one, other = (classes.select(F.col("node").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
-            known = pairs.join(one, "a", "left").join(other, "b", "left")
-            pairs = known.where("in_a IS NULL OR in_b IS NULL OR in_a != in_b").select("a", "b")
+        seen = texts.withColumn("buckets", F.slice("buckets", 1, FIRST_BANDS)) if salt == 0 else texts
+        pairs = _written(_leader_pairs(_members(seen, classes), salt), "pairs")
+        asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(bagged, "node", "left_anti")
+        chosen = docs.select(node, "text").join(asked, "node", "left_semi")
+        bagged = bagged.unionByName(_written(chosen.select("node", _bags(F.col("text")).alias("bag")).dropDuplicates(["node"]), "bags"))
         first = pairs.join(bagged.select(F.col("node").alias("a"), F.col("bag").alias("bag_a")), "a")
         both = first.join(bagged.select(F.col("node").alias("b"), F.col("bag").alias("bag_b")), "b")
         near = _written(both.where(_overlaps("bag_a", "bag_b") >= similarity).select("a", "b"), "links")
+        salt += 1
         if near.isEmpty():
-            break
+            if salt > 1:
+                break
+            continue
         links = near if links is None else links.unionByName(near)
         classes = _written(connected_components(links), "classes")
-        salt += 1
-    return classes if classes is not None else members.select("node", F.col("node").alias("component")).limit(0)
+        if salt > 1:
+            texts = _written(_still_open(texts, classes), "open")
+    return classes if classes is not None else signed.select("node", F.col("node").alias("component")).limit(0)
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
