@@ -279,3 +279,24 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     classes = named.withColumn("part", part).join(_spread(smallest), ["component", "part"]).select("node", "class_id")
     own = F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")
     return ids.withColumn("part", own).join(_spread(classes), ["node", "part"]).select("doc_id", "node", "class_id")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` that stand for their class: those with its smallest ``doc_id``.
+
+    Of repeated rows with the same id and text one stays; so does one of each text in a class
+    that has no id at all.
+    """
+    classes = near_duplicate_classes(docs.select("doc_id", "text"), similarity)
+    standing = classes.where("doc_id <=> class_id").groupBy("doc_id", "node").agg(F.count("*").alias("n_rows"))
+    standing = _written(standing, "standing")
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", text_node(F.col("text")).alias("node"))
+    kept = rows.join(
+        standing.select(F.col("doc_id").alias("id"), F.col("node").alias("of")).hint("shuffle_hash"),
+        F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("node") == F.col("of")),
+        "left_semi",
+    )
+    # Only repeated rows need a second look.
+    if not standing.where("n_rows > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id", "node"])
+    return kept.select("doc.*")

@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankpulse.llm import byte_bpe, language_id, line_dedup, near_dedup, source_mix, token_files, url_filter
+from bankpulse.llm import (
+    byte_bpe,
+    chat_format,
+    language_id,
+    line_dedup,
+    near_dedup,
+    perplexity_filter,
+    source_mix,
+    token_files,
+    url_filter,
+)
 from bankpulse.session import fresh_work_path, ship_package
 
 #: Site rules of the crawl: English and French sections that are known, and those that are not wanted.
@@ -81,3 +91,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicate documents that each document belongs to."""
     found = near_dedup.near_duplicate_classes(_table(spark, folder, "documents", "doc_id", "text"))
     return found.select("doc_id", "class_id")
+
+
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation with its roles repaired, rendered for training."""
+    return chat_format.format_conversations(_table(spark, folder, "conversations", "conv_id", "turn", "role", "text"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of each document and whether it is kept."""
+    found = perplexity_filter.judge_quality(_table(spark, folder, "documents", "doc_id", "text", "lang"))
+    measures = [field.split()[0] for field in perplexity_filter.FEATURES.split(", ")]
+    return found.select("doc.doc_id", *measures, "base_failed", "kept", "log_perplexity")
