@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 ORDERS = (1, 2, 3, 4)
 #: Characters that are scored at a time, to bound a task's memory.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 300_000
 
 
 @dataclass(frozen=True)
