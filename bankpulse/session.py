@@ -19,6 +19,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
 
+#: Rows that a Python task holds at a time: a few MB of documents.
+TEXTS_PER_BATCH = "1000"
+
 #: Applications whose executors have been given this package.
 _SHIPPED: set[str] = set()
 
@@ -86,7 +89,9 @@ def ship_package(spark: SparkSession) -> None:
     """Give Python tasks this package, once per application, wherever they run.
 
     Needed by jobs with Python functions, unless the executors have the package installed.
+    Such jobs work on whole texts, so that batches of rows for Python are kept small.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
