@@ -150,4 +150,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pd.DataFrame({"lang_pred": names[best], "score": score})
 
     rows = docs.select(F.struct("*").alias("doc"))
-    return rows.withColumn("found", predict("doc.text")).select("doc", "found.*")
+    # A filter on the prediction must not compute it a second time.
+    return rows.withColumn("found", predict.asNondeterministic()("doc.text")).select("doc", "found.*")

@@ -161,6 +161,10 @@ def _bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series(_in_stretches(band_hashes, texts), dtype=object)
 
 
+# A filter on the signatures must not compute them a second time.
+_bands = _bands.asNondeterministic()
+
+
 @F.pandas_udf(T.BinaryType())
 def _bags(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for texts in batches:
