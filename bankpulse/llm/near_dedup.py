@@ -238,19 +238,36 @@ def _still_open(texts: DataFrame, classes: DataFrame) -> DataFrame:
     return kept.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
 
 
+def _joined_classes(links: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """The classes after new links ``a, b``; only the classes that they touch are worked on."""
+    if classes is None:
+        return connected_components(links)
+    ends = links
+    for end in ("a", "b"):
+        own = classes.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
+        ends = ends.join(own, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
+    moved = connected_components(ends.select("of_a", "of_b")).select(F.col("node").alias("component"), F.col("component").alias("into"))
+    alone = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes, "node", "left_anti")
+    known = classes.unionByName(alone.withColumn("component", F.col("node")))
+    return known.join(moved, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+
+
 def near_duplicate_texts(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``node, component``: the class of every text that has a near duplicate with other text."""
     node = text_node(F.col("text")).alias("node")
     signed = _written(docs.select(node, _bands(F.col("text")).alias("buckets")).where("buckets IS NOT NULL"), "signatures")
     texts = signed.dropDuplicates(["node"])
     bagged = docs.sparkSession.createDataFrame([], "node long, bag binary")
-    links, classes, salt = None, None, 0
+    classes, salt = None, 0
     while True:
         seen = texts.withColumn("buckets", F.slice("buckets", 1, FIRST_BANDS)) if salt == 0 else texts
         pairs = _written(_leader_pairs(_members(seen, classes), salt), "pairs")
         asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(bagged, "node", "left_anti")
-        chosen = docs.select(node, "text").join(asked, "node", "left_semi")
-        bagged = bagged.unionByName(_written(chosen.select("node", _bags(F.col("text")).alias("bag")).dropDuplicates(["node"]), "bags"))
+        asked = _written(asked, "asked")
+        if not asked.isEmpty():
+            chosen = docs.select(node, "text").join(asked, "node", "left_semi")
+            chosen = chosen.select("node", _bags(F.col("text")).alias("bag")).dropDuplicates(["node"])
+            bagged = bagged.unionByName(_written(chosen, "bags"))
         first = pairs.join(bagged.select(F.col("node").alias("a"), F.col("bag").alias("bag_a")), "a")
         both = first.join(bagged.select(F.col("node").alias("b"), F.col("bag").alias("bag_b")), "b")
         near = _written(both.where(_overlaps("bag_a", "bag_b") >= similarity).select("a", "b"), "links")
@@ -259,9 +276,8 @@ def near_duplicate_texts(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
             if salt > 1:
                 break
             continue
-        links = near if links is None else links.unionByName(near)
-        classes = _written(connected_components(links), "classes")
-        if salt > 1:
+        classes = _written(_joined_classes(near, classes), "classes")
+        if salt == 2:
             texts = _written(_still_open(texts, classes), "open")
     return classes if classes is not None else signed.select("node", F.col("node").alias("component")).limit(0)
 
