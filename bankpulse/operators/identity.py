@@ -2,11 +2,7 @@
 
 Customers and usernames are the two node sets of a bipartite graph whose edges come
 from enrolment contracts and from transactions. Each component is labelled with the
-smallest customer id it reaches. Labels propagate customer -> username -> customer
-as two hash aggregates per round, with pointer jumping (a customer adopts the label
-of its label) so long chains collapse in a logarithmic number of rounds. Every round
-is checkpointed to the shared checkpoint folder, cutting the lineage so a lost
-executor recomputes at most one round.
+smallest customer id it reaches, however long the chains in it are.
 """
 
 from __future__ import annotations
@@ -15,9 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankpulse.functions.text import normalize_key
-from bankpulse.session import shared_work_dir
-
-MAX_ROUNDS = 64
+from bankpulse.operators.components import connected_components
 
 
 def identity_edges(contracts: DataFrame, digital_txns: DataFrame) -> DataFrame:
@@ -33,38 +27,18 @@ def identity_edges(contracts: DataFrame, digital_txns: DataFrame) -> DataFrame:
     )
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
-def component_labels(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """``customer_id, component``: the smallest customer id connected to each customer."""
-    shared_work_dir(spark)
-    edges = _checkpointed(edges.select("customer_id", "username"))
-    labels = _checkpointed(edges.select("customer_id").distinct().withColumn("component", F.col("customer_id")))
-    for _ in range(max_rounds):
-        by_user = edges.join(labels, "customer_id").groupBy("username").agg(F.min("component").alias("_u"))
-        hop = edges.join(by_user, "username").groupBy("customer_id").agg(F.min("_u").alias("_c"))
-        current = labels.select("customer_id", F.col("component").alias("_old"))
-        nxt = hop.join(current, "customer_id").select("customer_id", F.least("_c", "_old").alias("component"))
-        jump = nxt.select(F.col("customer_id").alias("component"), F.col("component").alias("_via"))
-        nxt = nxt.join(jump, "component", "left").select(
-            "customer_id", F.least("component", F.coalesce("_via", "component")).alias("component")
-        )
-        nxt = _checkpointed(nxt)
-        changed = (
-            nxt.join(current, "customer_id").filter(F.col("component") != F.col("_old")).limit(1).count()
-        )
-        labels = nxt
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity components did not converge in {max_rounds} rounds")
+    # Linking each customer of a username to the smallest one keeps what is connected.
+    least = edges.groupBy("username").agg(F.min("customer_id").alias("least"))
+    links = edges.join(least, "username").select("customer_id", "least")
+    return connected_components(links).withColumnRenamed("node", "customer_id")
 
 
 def username_customer_links(spark: SparkSession, contracts: DataFrame, digital_txns: DataFrame) -> DataFrame:
     """One row per node: its type, name, component label and component size."""
     edges = identity_edges(contracts, digital_txns)
-    labels = component_labels(spark, edges)
+    labels = component_labels(edges)
     customers = labels.select(
         F.lit("customer").alias("node_type"), F.col("customer_id").cast("string").alias("node"), "component"
     )

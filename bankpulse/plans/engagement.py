@@ -176,7 +176,7 @@ class EngagementPlan:
 
     @cached_property
     def cohorts(self) -> DataFrame:
-        return logins.cohort_measures(self.history, self.anchor, self.config.recent_days)
+        return logins.activity_cohorts(self.history, self.anchor, self.config.recent_days)
 
     # -- enrolment and identity ----------------------------------------------
     @cached_property

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bankpulse.session import path_exists
+
 # Columns and Spark types each input table must carry. Extra columns are allowed.
 REQUIRED_COLUMNS: dict[str, list[tuple[str, str]]] = {
     "region_dim": [("region_code", "int"), ("region_name", "string")],
@@ -131,7 +133,8 @@ def table_schema(name: str) -> T.StructType:
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``name.parquet`` if present, else ``name``."""
     candidate = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(candidate):
+    spark = SparkSession.getActiveSession()
+    if "://" in root or (path_exists(spark, candidate) if spark else os.path.exists(candidate)):
         return candidate
     return os.path.join(root, name)
 

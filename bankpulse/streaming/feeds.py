@@ -31,9 +31,6 @@ from bankpulse.operators.logins import FRONT_OFFICE, LOGIN_TYPE
 from bankpulse.session import is_file, path_exists, remove_own_folder
 from bankpulse.sources.tables import table_schema
 
-# How far arrival times may run out of order before duplicate state is dropped.
-DEDUP_DELAY = "2 days"
-
 
 def read_feed(spark: SparkSession, source: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A streaming DataFrame over a landing folder (or a single file) of Parquet feed files."""
@@ -59,16 +56,12 @@ def login_event_ingest(
 ) -> StreamingQuery:
     """Append the channel-event feed to a table partitioned by ``event_date``, once per event.
 
-    Repeated deliveries are exact copies (same arrival time), so de-duplicating on
-    ``event_id`` within the arrival-time watermark drops them with bounded state. Late
-    events keep their own ``event_date``, whatever their delay.
+    The stream's state remembers every ``event_id``, so that files may land in any order and
+    an event may be delivered again at any time. Late events keep their own ``event_date``.
     """
     events = (
         read_feed(spark, source, "channel_activity", max_files_per_trigger)
-        .withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-        .withWatermark("_arrival", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("_arrival")
+        .dropDuplicates(["event_id"])
         .withColumn("event_date", F.to_date("event_time"))
     )
     writer = (
@@ -171,7 +164,8 @@ def streaming_hourly_txn_totals(
     """Keep hourly transaction counts and amounts per status up to date as transactions arrive."""
     feed = read_feed(spark, source, "digital_txns", max_files_per_trigger).select(
         F.to_date("txn_time").alias("txn_date"),
-        F.date_trunc("hour", "txn_time").cast("timestamp_ntz").alias("hour"),
+        # Built from its parts: truncation would go through the session's time zone.
+        F.expr("make_timestamp_ntz(year(txn_time), month(txn_time), day(txn_time), hour(txn_time), 0, 0)").alias("hour"),
         "status",
         "txn_id",
         "amount",

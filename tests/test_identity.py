@@ -84,3 +84,11 @@ def test_random_graphs_match_union_find(spark, seed):
     contracts = [(rng.randint(1, 60), f"u{rng.randint(1, 80)}") for _ in range(120)]
     txns = [(rng.choice([None, rng.randint(1, 60)]), rng.choice([None, f" U{rng.randint(1, 80)}"])) for _ in range(60)]
     assert run(spark, contracts, txns) == brute_force_links(contracts, txns)
+
+
+def test_chain_that_starts_at_the_smallest_id_and_descends(spark):
+    ids = [0, *range(99, 0, -1)]
+    contracts = [(c, f"u{i}") for i, c in enumerate(ids)] + [(c, f"u{i}") for i, c in enumerate(ids[1:])]
+    got = run(spark, contracts, [])
+    assert {r[2] for r in got} == {0}
+    assert {r[3] for r in got} == {200}
