@@ -64,7 +64,7 @@ def repair_roles(roles: list[str | None], costs: RepairCosts = RepairCosts()) ->
                 for extra, bridge in ways:
                     if cost + named + extra < reached.get(role, float("inf")):
                         reached[role] = cost + named + extra
-                        step[role] = (state, bridge if extra != costs.merge or bridge else ())
+                        step[role] = (state, bridge)
         best = reached
         steps.append(step)
     ends = {role: cost + (0 if role == LAST else costs.insert * (1 + len(BRIDGES[role, LAST]))) for role, cost in best.items()}
