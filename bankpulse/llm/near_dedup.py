@@ -198,28 +198,34 @@ def _members(texts: DataFrame, classes: DataFrame | None) -> DataFrame:
     labelled = texts.withColumn("component", F.col("node"))
     if classes is not None:
         labelled = texts.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    return labelled.select("node", "component", F.explode("buckets").alias("bucket"))
+    return labelled.select("node", "component", F.size("buckets").alias("n_buckets"), F.explode("buckets").alias("bucket"))
 
 
 def _leader_pairs(members: DataFrame, salt: int) -> DataFrame:
     """In each bucket, pair one text of every class with two leaders from among them.
 
-    One leader comes from the class with most texts there, which is the likeliest to have
-    missed some, the other from any. The order of the texts is that of their exclusive or with
+    One leader is the text that is in most buckets: in a large group of edited copies that is
+    the least edited one, to which the others are nearest. The other comes from any class. The order of the texts is that of their exclusive or with
     a hash of the bucket and the salt, and so different in every bucket and round.
     """
     key = F.xxhash64("bucket", F.lit(salt))
     rank = F.col("node").bitwiseXOR(key)
-    sent = members.groupBy("bucket", "component").agg(F.min(rank).alias("rank"), F.count("*").alias("n_texts"))
+    sent = members.groupBy("bucket", "component").agg(
+        F.min(rank).alias("rank"), F.max(F.struct("n_buckets", rank.alias("rank"), "component")).alias("central")
+    )
     leaders = (
         sent.groupBy("bucket")
-        .agg(F.max_by("rank", "n_texts").alias("low"), F.max("rank").alias("high"), F.count("*").alias("n_classes"))
+        .agg(F.max("central").alias("central"), F.max(F.struct("rank", "component")).alias("any"), F.count("*").alias("n_classes"))
         .where("n_classes > 1")
     )
-    node, part = F.col("rank").bitwiseXOR(key), F.pmod("rank", F.lit(SPREAD)).cast("int")
-    met = sent.withColumn("part", part).join(_spread(leaders), ["bucket", "part"])
-    ends = [F.struct(F.least(node, x).alias("a"), F.greatest(node, x).alias("b")) for x in (F.col("low").bitwiseXOR(key), F.col("high").bitwiseXOR(key))]
-    return met.select(F.explode(F.array(*ends)).alias("pair")).select("pair.*").where("a != b").distinct()
+    part = F.pmod("rank", F.lit(SPREAD)).cast("int")
+    met = sent.select("bucket", "component", "rank", part.alias("part")).join(_spread(leaders), ["bucket", "part"])
+    node, ends = F.col("rank").bitwiseXOR(key), []
+    for leader in ("central", "any"):
+        other = F.col(leader)["rank"].bitwiseXOR(key)
+        ends.append(F.struct(F.least(node, other).alias("a"), F.greatest(node, other).alias("b"), F.col(leader)["component"].alias("of")))
+    found = met.select("component", F.explode(F.array(*ends)).alias("pair")).where("pair.of != component")
+    return found.select("pair.a", "pair.b").distinct()
 
 
 def _still_open(texts: DataFrame, classes: DataFrame) -> DataFrame:
