@@ -185,9 +185,10 @@ def campaign_conversion_summary(
 def lead_follow_up_status(follow_ups: DataFrame, leads: DataFrame) -> DataFrame:
     """Each contact with ``follow_up_status`` (``TRANSFORMED`` when on the lead list) and the lead's persona.
 
-    ``leads`` holds ``customer_id, persona``; a customer listed twice fans out.
+    ``leads`` holds ``customer_id, persona``; exact repeats count once, and a customer listed
+    with two personas fans out.
     """
-    lead_rows = leads.select(F.col("customer_id").alias("_lead"), "persona")
+    lead_rows = leads.select(F.col("customer_id").alias("_lead"), "persona").distinct()
     cond = follow_ups["customer_id"] == lead_rows["_lead"]
     return follow_ups.join(lead_rows, cond, "left").select(
         *follow_ups.columns,

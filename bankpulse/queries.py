@@ -360,10 +360,9 @@ def campaign_conversion_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lead_follow_up_status(spark: SparkSession, root: str) -> DataFrame:
-    """Contacts marked by the lead list; the list is the engagement report's customers and personas."""
-    p = _plan(spark, root)
-    leads = p.customer_engagement().select("customer_id", "persona")
-    return campaigns.lead_follow_up_status(p.t.follow_up_contacts, leads)
+    """Contacts marked by the updated utilization lead list, with the list's persona."""
+    t = Tables(spark, root)
+    return campaigns.lead_follow_up_status(t.follow_up_contacts, t.get("leads"))
 
 
 # -- status reports -------------------------------------------------------------------------

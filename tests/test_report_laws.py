@@ -5,6 +5,8 @@ must hold whatever the details: one row per key, defaults leave no gaps, labels
 from their fixed sets, and totals agree with the frames they are built from.
 """
 
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,14 +93,15 @@ def test_engagement_defaults_leave_no_gaps(spark, tables):
 
 def test_lead_status_marks_exactly_the_listed_customers(spark, tables):
     df = Q.lead_follow_up_status(spark, tables)
-    leads = {r.customer_id: r.persona for r in Q.customer_engagement_report(spark, tables).select("customer_id", "persona").collect()}
-    contacts = Tables(spark, tables).follow_up_contacts.count()
-    rows = df.collect()
-    assert len(rows) == contacts
-    for r in rows:
-        listed = r.customer_id is not None and r.customer_id in leads
-        assert r.follow_up_status == ("TRANSFORMED" if listed else "NOT_TRANSFORMED")
-        assert r.persona == (leads[r.customer_id] if listed else None)
+    leads = defaultdict(set)
+    for r in Tables(spark, tables).get("leads").collect():
+        leads[r.customer_id].add(r.persona)
+    expected = Counter()
+    for contact in Tables(spark, tables).follow_up_contacts.collect():
+        listed = contact.customer_id is not None and contact.customer_id in leads
+        for persona in leads[contact.customer_id] if listed else [None]:
+            expected[(*contact, "TRANSFORMED" if listed else "NOT_TRANSFORMED", persona)] += 1
+    assert Counter(map(tuple, df.collect())) == expected
 
 
 def test_digital_status_labels_follow_volume(spark, tables):
