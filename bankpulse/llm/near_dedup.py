@@ -10,7 +10,7 @@ and a process ends once its next point comes too late for every component.
 Texts that agree in all components of a band meet in a bucket. There each is compared with
 the bucket's leaders only, on the full bags; links join texts to classes. The first round
 looks at two bands, which gathers most of a large group. From then on each class sends one
-member to a bucket, drawn anew in every round, until a round finds no link.
+member to a bucket, drawn anew in every round, until two rounds in a row find no link.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from bankpulse.session import fresh_work_path
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 26, 5
 FIRST_BANDS = 2
+#: Rounds in a row without a new link that end the search.
+QUIET_ROUNDS = 2
 SIGNATURE = BANDS * BAND_ROWS
 SPREAD = 16
 #: Bytes of text whose signatures are computed together.
@@ -201,17 +203,21 @@ def _members(texts: DataFrame, classes: DataFrame | None) -> DataFrame:
     return labelled.select("node", "component", F.size("buckets").alias("n_buckets"), F.explode("buckets").alias("bucket"))
 
 
-def _leader_pairs(members: DataFrame, salt: int) -> DataFrame:
+def _leader_pairs(members: DataFrame, salt: int, settled: bool = False) -> DataFrame:
     """In each bucket, pair one text of every class with two leaders from among them.
 
-    One leader is the text that is in most buckets: in a large group of edited copies that is
-    the least edited one, to which the others are nearest. The other comes from any class. The order of the texts is that of their exclusive or with
-    a hash of the bucket and the salt, and so different in every bucket and round.
+    One leader is central, one of the texts that are in most buckets: in a large group of edited
+    copies those are the least edited ones, to which the others are nearest. The other comes from
+    any class. Once classes are ``settled``, a class with a single text in a bucket meets the central
+    leader only. The order of the texts is that of their exclusive or with a hash of the bucket
+    and the salt, and so different in every bucket and round.
     """
     key = F.xxhash64("bucket", F.lit(salt))
     rank = F.col("node").bitwiseXOR(key)
     sent = members.groupBy("bucket", "component").agg(
-        F.min(rank).alias("rank"), F.max(F.struct("n_buckets", rank.alias("rank"), "component")).alias("central")
+        F.min(rank).alias("rank"),
+        F.max(F.struct("n_buckets", rank.alias("rank"), "component")).alias("central"),
+        F.count("*").alias("n_texts"),
     )
     leaders = (
         sent.groupBy("bucket")
@@ -219,12 +225,15 @@ def _leader_pairs(members: DataFrame, salt: int) -> DataFrame:
         .where("n_classes > 1")
     )
     part = F.pmod("rank", F.lit(SPREAD)).cast("int")
-    met = sent.select("bucket", "component", "rank", part.alias("part")).join(_spread(leaders), ["bucket", "part"])
+    met = sent.select("bucket", "component", "rank", "n_texts", part.alias("part")).join(_spread(leaders), ["bucket", "part"])
     node, ends = F.col("rank").bitwiseXOR(key), []
     for leader in ("central", "any"):
         other = F.col(leader)["rank"].bitwiseXOR(key)
         ends.append(F.struct(F.least(node, other).alias("a"), F.greatest(node, other).alias("b"), F.col(leader)["component"].alias("of")))
-    found = met.select("component", F.explode(F.array(*ends)).alias("pair")).where("pair.of != component")
+    pairs = F.array(*ends)
+    if settled:
+        pairs = F.when(F.col("n_texts") == 1, F.array(ends[0])).otherwise(pairs)
+    found = met.select("component", F.explode(pairs).alias("pair")).where("pair.of != component")
     return found.select("pair.a", "pair.b").distinct()
 
 
@@ -264,10 +273,10 @@ def near_duplicate_texts(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     signed = _written(docs.select(node, _bands(F.col("text")).alias("buckets")).where("buckets IS NOT NULL"), "signatures")
     texts = signed.dropDuplicates(["node"])
     bagged = docs.sparkSession.createDataFrame([], "node long, bag binary")
-    classes, salt = None, 0
-    while True:
+    classes, salt, quiet = None, 0, 0
+    while quiet < QUIET_ROUNDS:
         seen = texts.withColumn("buckets", F.slice("buckets", 1, FIRST_BANDS)) if salt == 0 else texts
-        pairs = _written(_leader_pairs(_members(seen, classes), salt), "pairs")
+        pairs = _written(_leader_pairs(_members(seen, classes), salt, settled=salt > 2), "pairs")
         asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(bagged, "node", "left_anti")
         asked = _written(asked, "asked")
         if not asked.isEmpty():
@@ -279,11 +288,11 @@ def near_duplicate_texts(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         near = _written(both.where(_overlaps("bag_a", "bag_b") >= similarity).select("a", "b"), "links")
         salt += 1
         if near.isEmpty():
-            if salt > 1:
-                break
-            continue
-        classes = _written(_joined_classes(near, classes), "classes")
-        if salt == 2:
+            # The first round sees few bands, so that its silence says little.
+            quiet += salt > 1
+        else:
+            classes, quiet = _written(_joined_classes(near, classes), "classes"), 0
+        if salt == 2 and classes is not None:
             texts = _written(_still_open(texts, classes), "open")
     return classes if classes is not None else signed.select("node", F.col("node").alias("component")).limit(0)
 
