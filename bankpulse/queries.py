@@ -25,6 +25,11 @@ def _plan(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CONFIG)
     return EngagementPlan(Tables(spark, root), config)
 
 
+def _written_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    """Write a report as comma-separated text into a fresh shared folder; return the rows read back."""
+    return files.csv_round_trip(spark, report, fresh_work_path(spark, name))
+
+
 # -- accounts and customers ---------------------------------------------------------
 
 
@@ -71,11 +76,16 @@ def customer_demographic_segments(spark: SparkSession, root: str) -> DataFrame:
     return accounts.customer_demographic_segments(p.t.customer_details, p.anchor)
 
 
-def customer_geography_report(spark: SparkSession, root: str) -> DataFrame:
+def _customer_geography(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return accounts.customer_geography(t.bank_customers, t.branch_dim, t.region_dim)
 
 
+def customer_geography_report(spark: SparkSession, root: str) -> DataFrame:
+    """Branch and region of every customer, as written to the geography file."""
+    return _written_report(spark, _customer_geography(spark, root), "customer-geography")
+
+
 def active_bank_customer_flags(spark: SparkSession, root: str) -> DataFrame:
     return _plan(spark, root).active_bank_customer_flags()
 
@@ -260,7 +270,8 @@ def txn_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_transactions_report(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(spark, root).recent_txns
+    """Transactions of about four months, as written to the recent-transactions file."""
+    return _written_report(spark, _plan(spark, root).recent_txns, "recent-transactions")
 
 
 def txn_period_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -307,7 +318,7 @@ def approx_txn_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_monthly_reach(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return metrics.approx_monthly_reach(t.digital_txns, customer_geography_report(spark, root))
+    return metrics.approx_monthly_reach(t.digital_txns, _customer_geography(spark, root))
 
 
 def late_arrival_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -339,10 +350,12 @@ def contact_last_login_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def follow_up_conversion_report(spark: SparkSession, root: str) -> DataFrame:
+    """What contacted customers did afterwards, as written to the conversion file."""
     p = _plan(spark, root)
-    return campaigns.follow_up_conversion(
+    report = campaigns.follow_up_conversion(
         p.t.follow_up_contacts, p.t.channel_activity, p.contracts, p.t.digital_txns, fee_postings(spark, root), p.today
     )
+    return _written_report(spark, report, "follow-up-conversion")
 
 
 def campaign_conversion_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,7 @@ a stop at any point resumes where the last committed batch ended.
 Two patterns are used:
 
 * The event table is an append-only file sink (exactly once through the sink's
-  commit log) behind ``dropDuplicatesWithinWatermark`` on ``event_id``, whose state
-  is bounded by a watermark on arrival time.
+  commit log) behind ``dropDuplicates`` on ``event_id``, whose state remembers every event.
 * Maintained results (daily counts, hourly totals, per-user latest login) keep a
   store of per-batch partial rows written under a folder named by batch id, so a
   replayed batch overwrites exactly what it wrote before. After each batch, only the
@@ -22,8 +21,9 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from bankpulse.functions.text import normalize_key
@@ -93,8 +93,15 @@ def _write_batch_store(batch: DataFrame, store: str, batch_id: int, partition: s
     )
 
 
-def _touched(batch: DataFrame, partition: str) -> DataFrame:
-    return batch.select(partition).distinct()
+def _touched(batch: DataFrame, partition: str) -> list:
+    """The partitions a batch has rows for: days or hash buckets, so a short list."""
+    return [row[0] for row in batch.select(partition).distinct().collect()]
+
+
+def _in_partitions(partition: str, values: list) -> Column:
+    """A condition on literals, so that the scan lists and reads no other partition."""
+    named = F.col(partition).isin([v for v in values if v is not None])
+    return named | F.col(partition).isNull() if None in values else named
 
 
 def _refresh(result: DataFrame, target: str, partition: str) -> None:
@@ -102,9 +109,9 @@ def _refresh(result: DataFrame, target: str, partition: str) -> None:
     result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(target)
 
 
-def _store_rows(spark: SparkSession, store: str, touched: DataFrame, partition: str) -> DataFrame:
-    stored = spark.read.parquet(store)
-    return stored.join(F.broadcast(touched), partition, "left_semi") if touched is not None else stored
+def _store_rows(spark: SparkSession, store: str, touched: list, partition: str) -> DataFrame:
+    """The stored rows of the touched partitions; rows without a partition value have no result."""
+    return spark.read.parquet(store).where(_in_partitions(partition, [v for v in touched if v is not None]))
 
 
 # -- daily login counts ---------------------------------------------------------------------
@@ -249,34 +256,60 @@ def txn_ingest_upsert(
 ) -> StreamingQuery:
     """Merge the transaction feed into a table keyed by ``txn_id``, partitioned by ``txn_date``.
 
-    Each batch keeps the latest delivery per ``txn_id`` (by ``ingested_at``), merges it
-    with the current rows of the date partitions it touches, and replaces just those
-    partitions. The merge keeps the latest delivery, so replaying a batch changes
-    nothing. Merged partitions are staged under the checkpoint folder first, because a
-    job cannot overwrite the partitions it is reading.
+    Each batch replaces the date partitions of its transactions, those of their earlier
+    deliveries included, by a merge that keeps the latest delivery (by ``ingested_at``) of each
+    ``txn_id``. Where a delivery moves a transaction to another date, the old date keeps a row
+    marked ``moved``, which ``read_txn_table`` leaves out.
+
+    The merged partitions are staged under the checkpoint folder first. A batch that stopped
+    while it replaced partitions finds them complete there and publishes them again; it
+    never merges with a table that is only half replaced.
     """
     feed = read_feed(spark, source, "digital_txns", max_files_per_trigger).withColumn("txn_date", F.to_date("txn_time"))
-    columns = [f.name for f in table_schema("digital_txns").fields] + ["txn_date"]
 
-    def latest(rows: DataFrame) -> DataFrame:
-        pick = F.max_by(F.struct(*[c for c in columns if c != "txn_id"]), "ingested_at")
-        return rows.groupBy("txn_id").agg(pick.alias("_r")).select("txn_id", "_r.*").select(*columns)
+    def publish(staged: str) -> None:
+        _refresh(spark.read.schema(_txn_table_schema()).parquet(staged), target, "txn_date")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest(batch)
-        touched = incoming.select("txn_date").distinct()
-        merged = incoming
-        if path_exists(spark, target):
-            current = spark.read.parquet(target).join(F.broadcast(touched), "txn_date", "left_semi").select(*columns)
-            merged = latest(current.unionByName(incoming))
         staged = posixpath.join(checkpoint, "staged", f"batch={batch_id}")
-        merged.write.mode("overwrite").partitionBy("txn_date").parquet(staged)
-        _refresh(spark.read.parquet(staged).select(*columns), target, "txn_date")
+        complete = posixpath.join(staged, "_SUCCESS")
+        if path_exists(spark, complete):
+            publish(staged)
+            return
+        rows = batch
+        if path_exists(spark, target):
+            current = read_txn_table(spark, target)
+            # Two columns of the whole table tell where earlier deliveries are.
+            earlier = current.select("txn_id", "txn_date").join(batch.select("txn_id"), "txn_id", "left_semi")
+            dates = _touched(batch.select("txn_date").unionByName(earlier.select("txn_date")), "txn_date")
+            rows = current.where(_in_partitions("txn_date", dates)).unionByName(batch)
+        writer = merged_deliveries(rows).write.mode("overwrite").partitionBy("txn_date")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(staged)
+        publish(staged)
+        # The marker goes first: a half removed folder must not look complete.
+        remove_own_folder(spark, complete)
         remove_own_folder(spark, staged)
 
     writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", posixpath.join(checkpoint, "stream"))
     return _start(writer, available_now)
 
 
+def _txn_table_schema() -> T.StructType:
+    return table_schema("digital_txns").add("moved", "boolean").add("txn_date", "date")
+
+
+def merged_deliveries(rows: DataFrame) -> DataFrame:
+    """The latest delivery of each ``txn_id``, and a ``moved`` row on every other date it had."""
+    values = [c for c in rows.columns if c not in ("txn_id", "ingested_at")]
+    merged = rows.groupBy("txn_id").agg(
+        F.max(F.struct("ingested_at", *values)).alias("latest"), F.collect_set(F.struct("txn_date")).alias("dates")
+    )
+    placed = merged.select("txn_id", "latest", F.explode("dates").alias("at"))
+    moved = ~F.col("at.txn_date").eqNullSafe(F.col("latest.txn_date"))
+    fields = [F.col(f"latest.{f.name}") for f in table_schema("digital_txns").fields if f.name != "txn_id"]
+    return placed.select("txn_id", *fields, moved.alias("moved"), "at.txn_date")
+
+
 def read_txn_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*[f.name for f in table_schema("digital_txns").fields], "txn_date")
+    """One row for each transaction: its latest delivery."""
+    return spark.read.schema(_txn_table_schema()).parquet(target).where("moved IS NOT TRUE").drop("moved")

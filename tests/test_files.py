@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from bankpulse import queries
 from bankpulse.config import DEFAULT_CONFIG
 from bankpulse.plans.daily_run import daily_report_run
 from bankpulse.sources import files
@@ -126,3 +127,12 @@ def test_daily_run_twice_leaves_the_same_folders(spark, sf0001, tmp_path):
     for name in first:
         parts = [f for f in os.listdir(os.path.join(out, name)) if f.endswith(".csv")]
         assert len(parts) == len([f for f in snapshot[name] if f.endswith(".csv")])
+
+
+@pytest.mark.parametrize("job", ["customer_geography_report", "recent_transactions_report", "follow_up_conversion_report"])
+def test_report_jobs_return_what_they_wrote_as_text(spark, sf0001, job):
+    report = getattr(queries, job)(spark, sf0001)
+    written = report.inputFiles()
+    assert written and all(path.endswith(".csv") for path in written)
+    first = spark.read.text(written[0]).first()[0]
+    assert first == ",".join(report.columns)

@@ -10,8 +10,10 @@ brute-force recomputation in Python over everything landed so far.
 import datetime as dt
 import decimal
 import os
+import shutil
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from bankpulse.sources.tables import table_schema
 from bankpulse.streaming import feeds
@@ -286,3 +288,50 @@ def test_replayed_upsert_batch_changes_nothing(spark, work):
     _run(feeds.txn_ingest_upsert(spark, f"{work}/landing", target, checkpoint))
     got = [tuple(r) for r in feeds.read_txn_table(spark, target).orderBy("txn_id").collect()]
     assert got == expected_latest_txns(TXNS_1 + TXNS_2)
+
+
+def test_upsert_keeps_one_row_of_a_transaction_that_changes_its_date(spark, work):
+    target, checkpoint = f"{work}/table", f"{work}/checkpoint"
+    # Transaction 4 is the only one of its date; 1 leaves others behind.
+    moved = [
+        (4, None, None, None, T(2024, 3, 5, 0, 0), "FAILED", "BILL", "OUT", None, None, T(2024, 3, 6, 0, 0)),
+        (1, 10, "c10", 100, T(2024, 3, 5, 8, 15), "EXECUTED", "TRANSFER", "OUT", D("10.50"), "x", T(2024, 3, 6, 0, 0)),
+    ]
+    back = [(4, None, None, None, T(2024, 3, 2, 0, 0), "FAILED", "BILL", "OUT", None, None, T(2024, 3, 7, 0, 0))]
+    landed = []
+    for name, chunk in [("t1", TXNS_1), ("t2", moved), ("t3", back)]:
+        _land(spark, work, name, chunk, "digital_txns")
+        landed += chunk
+        _run(feeds.txn_ingest_upsert(spark, f"{work}/landing", target, checkpoint))
+        got = [tuple(r) for r in feeds.read_txn_table(spark, target).orderBy("txn_id").collect()]
+        assert got == expected_latest_txns(landed)
+
+
+def test_upsert_survives_a_stop_while_it_replaces_partitions(spark, work, monkeypatch):
+    """The stop comes after a date's old folder is gone and before its new one is there."""
+    target, checkpoint = f"{work}/table", f"{work}/checkpoint"
+    _land(spark, work, "t1", TXNS_1, "digital_txns")
+    _run(feeds.txn_ingest_upsert(spark, f"{work}/landing", target, checkpoint))
+    _land(spark, work, "t2", TXNS_2, "digital_txns")
+
+    def stop(result, path, partition):
+        shutil.rmtree(os.path.join(path, "txn_date=2024-03-01"))
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(feeds, "_refresh", stop)
+        with pytest.raises(StreamingQueryException):
+            feeds.txn_ingest_upsert(spark, f"{work}/landing", target, checkpoint).awaitTermination()
+    _run(feeds.txn_ingest_upsert(spark, f"{work}/landing", target, checkpoint))
+    got = [tuple(r) for r in feeds.read_txn_table(spark, target).orderBy("txn_id").collect()]
+    assert got == expected_latest_txns(TXNS_1 + TXNS_2)
+
+
+def test_batches_read_only_the_partitions_they_touch(spark, work):
+    store = f"{work}/store"
+    rows = spark.createDataFrame([(1, dt.date(2024, 3, 1)), (2, dt.date(2024, 3, 2))], "event_id long, event_date date")
+    feeds._write_batch_store(rows, store, 0, "event_date")
+    read = feeds._store_rows(spark, store, [dt.date(2024, 3, 2)], "event_date")
+    assert [r["event_id"] for r in read.collect()] == [2]
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "2024-03-02" in plan.split("PartitionFilters")[1].split("]")[0]
