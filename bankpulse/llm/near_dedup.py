@@ -8,9 +8,13 @@ levels double from one process to the next, so that a heavy shingle costs few pr
 and a process ends once its next point comes too late for every component.
 
 Texts that agree in all components of a band meet in a bucket. There each is compared with
-the bucket's leaders only, on the full bags; links join texts to classes. The first round
-looks at two bands, which gathers most of a large group. From then on each class sends one
-member to a bucket, drawn anew in every round, until two rounds in a row find no link.
+the bucket's leaders, on the full bags; links join texts to classes. The first round looks at
+two bands, which gathers most of a large group. In the next ones each class sends one member to
+a bucket.
+
+Leaders miss links between other texts. So all texts that still share a bucket with another
+class then go through an exact join: of two bags that are alike enough, the rarest shingles
+have one in common, at places that leave room for the overlap they need.
 """
 
 from __future__ import annotations
@@ -29,8 +33,10 @@ from bankpulse.session import fresh_work_path
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 26, 5
 FIRST_BANDS = 2
-#: Rounds in a row without a new link that end the search.
-QUIET_ROUNDS = 2
+#: Rounds with leaders before the exact join. More of them leave it fewer classes, and change no result.
+LEADER_ROUNDS = 3
+#: Texts with the same shingle that meet in one task, on either side of the exact join.
+CELL_TEXTS = 1000
 SIGNATURE = BANDS * BAND_ROWS
 SPREAD = 16
 #: Bytes of text whose signatures are computed together.
@@ -173,6 +179,12 @@ def _bags(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series(_in_stretches(packed_bags, texts), dtype=object)
 
 
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
+def _items(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for bags_ in batches:
+        yield pd.Series([np.frombuffer(bag, "<i4") for bag in bags_], dtype=object)
+
+
 @F.pandas_udf(T.DoubleType())
 def _overlaps(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     for left, right in batches:
@@ -203,21 +215,19 @@ def _members(texts: DataFrame, classes: DataFrame | None) -> DataFrame:
     return labelled.select("node", "component", F.size("buckets").alias("n_buckets"), F.explode("buckets").alias("bucket"))
 
 
-def _leader_pairs(members: DataFrame, salt: int, settled: bool = False) -> DataFrame:
+def _leader_pairs(members: DataFrame, salt: int) -> DataFrame:
     """In each bucket, pair one text of every class with two leaders from among them.
 
     One leader is central, one of the texts that are in most buckets: in a large group of edited
     copies those are the least edited ones, to which the others are nearest. The other comes from
-    any class. Once classes are ``settled``, a class with a single text in a bucket meets the central
-    leader only. The order of the texts is that of their exclusive or with a hash of the bucket
-    and the salt, and so different in every bucket and round.
+    any class. The order of the texts is that of their exclusive or with a hash of the bucket and
+    the salt, and so different in every bucket and round.
     """
     key = F.xxhash64("bucket", F.lit(salt))
     rank = F.col("node").bitwiseXOR(key)
     sent = members.groupBy("bucket", "component").agg(
         F.min(rank).alias("rank"),
         F.max(F.struct("n_buckets", rank.alias("rank"), "component")).alias("central"),
-        F.count("*").alias("n_texts"),
     )
     leaders = (
         sent.groupBy("bucket")
@@ -225,15 +235,12 @@ def _leader_pairs(members: DataFrame, salt: int, settled: bool = False) -> DataF
         .where("n_classes > 1")
     )
     part = F.pmod("rank", F.lit(SPREAD)).cast("int")
-    met = sent.select("bucket", "component", "rank", "n_texts", part.alias("part")).join(_spread(leaders), ["bucket", "part"])
+    met = sent.select("bucket", "component", "rank", part.alias("part")).join(_spread(leaders), ["bucket", "part"])
     node, ends = F.col("rank").bitwiseXOR(key), []
     for leader in ("central", "any"):
         other = F.col(leader)["rank"].bitwiseXOR(key)
         ends.append(F.struct(F.least(node, other).alias("a"), F.greatest(node, other).alias("b"), F.col(leader)["component"].alias("of")))
-    pairs = F.array(*ends)
-    if settled:
-        pairs = F.when(F.col("n_texts") == 1, F.array(ends[0])).otherwise(pairs)
-    found = met.select("component", F.explode(pairs).alias("pair")).where("pair.of != component")
+    found = met.select("component", F.explode(F.array(*ends)).alias("pair")).where("pair.of != component")
     return found.select("pair.a", "pair.b").distinct()
 
 
@@ -253,6 +260,41 @@ def _still_open(texts: DataFrame, classes: DataFrame) -> DataFrame:
     return kept.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
 
 
+def _rare_pairs(bagged: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different classes that can be ``similarity`` alike, from ``node, component, bag``.
+
+    Each bag is put in order from the rarest shingle to the most common one. If the first
+    shingle that two bags share is at place i of one and j of the other, they share no more than
+    what follows there. A pair comes up at every shared shingle that leaves enough, its first
+    one among them, so that no pair is lost. Shingles of many texts are dealt over a grid of cells.
+    """
+    items = bagged.select("node", "component", (F.length("bag") / 4).cast("int").alias("size"), F.explode(_items("bag")).alias("item"))
+    items = _written(items.withColumn("part", F.pmod("node", F.lit(SPREAD)).cast("int")), "items")
+    shared = items.groupBy("item").agg(F.count("*").alias("n_texts")).where("n_texts > 1")
+    ordered = (
+        items.join(_spread(shared), ["item", "part"])
+        .groupBy("node", "component", "size")
+        .agg(F.array_sort(F.collect_list(F.struct("n_texts", "item"))).alias("items"))
+        .select("node", "component", "size", F.posexplode("items").alias("place", "of"), F.size("items").alias("n_shared"))
+    )
+    # Shingles of one text only come first. What a bag holds from a place on:
+    left = F.col("n_shared") - F.col("place")
+    slack = 1e-6
+    placed = ordered.select("node", "component", "size", "of.*", left.alias("left")).where(left >= similarity * F.col("size") - slack)
+    placed = _written(placed, "rare")
+    grid = F.ceil(F.col("n_texts") / CELL_TEXTS).cast("int")
+    own, every = F.pmod(F.xxhash64("node"), grid).cast("int"), F.explode(F.sequence(F.lit(0), grid - 1))
+    # The smaller bag of a pair needs more of itself in the other one.
+    small = placed.where(F.col("left") >= 2 * similarity / (1 + similarity) * F.col("size") - slack)
+    small = small.select("item", own.alias("row"), every.alias("column"), *(F.col(c).alias(f"{c}_a") for c in ("node", "component", "size", "left")))
+    large = placed.select("item", every.alias("row"), own.alias("column"), *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "size", "left")))
+    needed = similarity / (1 + similarity) * (F.col("size_a") + F.col("size_b")) - slack
+    fits = (F.col("component_a") != F.col("component_b")) & (F.least("left_a", "left_b") >= needed)
+    in_order = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("node_a") < F.col("node_b")))
+    met = small.alias("s").join(large.alias("l"), (F.col("s.item") == F.col("l.item")) & (F.col("s.row") == F.col("l.row")) & (F.col("s.column") == F.col("l.column")) & in_order & fits)
+    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def _joined_classes(links: DataFrame, classes: DataFrame | None) -> DataFrame:
     """The classes after new links ``a, b``; only the classes that they touch are worked on."""
     if classes is None:
@@ -272,28 +314,35 @@ def near_duplicate_texts(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     node = text_node(F.col("text")).alias("node")
     signed = _written(docs.select(node, _bands(F.col("text")).alias("buckets")).where("buckets IS NOT NULL"), "signatures")
     texts = signed.dropDuplicates(["node"])
-    bagged = docs.sparkSession.createDataFrame([], "node long, bag binary")
-    classes, salt, quiet = None, 0, 0
-    while quiet < QUIET_ROUNDS:
-        seen = texts.withColumn("buckets", F.slice("buckets", 1, FIRST_BANDS)) if salt == 0 else texts
-        pairs = _written(_leader_pairs(_members(seen, classes), salt, settled=salt > 2), "pairs")
-        asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(bagged, "node", "left_anti")
-        asked = _written(asked, "asked")
-        if not asked.isEmpty():
-            chosen = docs.select(node, "text").join(asked, "node", "left_semi")
-            chosen = chosen.select("node", _bags(F.col("text")).alias("bag")).dropDuplicates(["node"])
-            bagged = bagged.unionByName(_written(chosen, "bags"))
+    bagged, classes = docs.sparkSession.createDataFrame([], "node long, bag binary"), None
+
+    def with_bags(nodes: DataFrame) -> DataFrame:
+        asked = _written(nodes.distinct().join(bagged, "node", "left_anti"), "asked")
+        if asked.isEmpty():
+            return bagged
+        chosen = docs.select(node, "text").join(asked, "node", "left_semi")
+        chosen = chosen.select("node", _bags(F.col("text")).alias("bag")).dropDuplicates(["node"])
+        return bagged.unionByName(_written(chosen, "bags"))
+
+    def classes_after(pairs: DataFrame) -> DataFrame | None:
         first = pairs.join(bagged.select(F.col("node").alias("a"), F.col("bag").alias("bag_a")), "a")
         both = first.join(bagged.select(F.col("node").alias("b"), F.col("bag").alias("bag_b")), "b")
         near = _written(both.where(_overlaps("bag_a", "bag_b") >= similarity).select("a", "b"), "links")
-        salt += 1
-        if near.isEmpty():
-            # The first round sees few bands, so that its silence says little.
-            quiet += salt > 1
-        else:
-            classes, quiet = _written(_joined_classes(near, classes), "classes"), 0
-        if salt == 2 and classes is not None:
+        return classes if near.isEmpty() else _written(_joined_classes(near, classes), "classes")
+
+    for salt in range(LEADER_ROUNDS):
+        seen = texts.withColumn("buckets", F.slice("buckets", 1, FIRST_BANDS)) if salt == 0 else texts
+        pairs = _written(_leader_pairs(_members(seen, classes), salt), "pairs")
+        bagged = with_bags(pairs.select(F.explode(F.array("a", "b")).alias("node")))
+        classes = classes_after(pairs)
+        if salt > 0:
             texts = _written(_still_open(texts, classes), "open")
+    if not texts.isEmpty():
+        bagged = with_bags(texts.select("node"))
+        apart = texts.select("node") if classes is None else texts.select("node").join(classes, "node", "left")
+        component = F.col("node") if classes is None else F.coalesce("component", "node")
+        apart = apart.select("node", component.alias("component")).join(bagged, "node")
+        classes = classes_after(_written(_rare_pairs(apart, similarity), "pairs"))
     return classes if classes is not None else signed.select("node", F.col("node").alias("component")).limit(0)
 
 

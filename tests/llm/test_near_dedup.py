@@ -55,6 +55,21 @@ def test_classes_are_those_of_all_pairs(spark, texts):
     assert [found[i] for i in range(len(texts))] == plain_classes(texts)
 
 
+def test_links_between_edited_copies_far_from_the_original(spark, words):
+    rng = random.Random(8)
+    base, texts = rng.choices(words, k=120), []
+    for i in range(500):
+        copy = list(base)
+        for at in rng.sample(range(120), 3):
+            copy[at] = f"changed{i}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs).collect()}
+    expected = plain_classes(texts)
+    assert 1 < len(set(expected)) < len(texts)
+    assert [found[i] for i in range(len(texts))] == expected
+
+
 def test_one_row_of_each_class_stays(spark, texts):
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows + rows[:5], "doc_id long, text string, node string")
