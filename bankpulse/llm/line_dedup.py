@@ -35,13 +35,16 @@ def _line_hashes(text: Column, min_chars: int) -> Column:
     return F.transform(text_lines(text), hashed)
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int = 1) -> DataFrame:
+def drop_common_lines(
+    docs: DataFrame, min_documents: int = 10, min_chars: int = 1, count_copies: bool = True
+) -> DataFrame:
     """Drop every line whose key occurs in at least ``min_documents`` documents.
 
     ``docs`` needs ``doc_id`` and ``text``. Returns one row per input row: ``doc`` (the
     input row), ``kept_text``, ``n_lines`` (before dropping) and ``n_dropped``.
 
-    Each row counts as a document, repeated rows and NULL ids included. A NULL text counts
+    Each row counts as a document, repeated rows and NULL ids included. Without ``count_copies``,
+    rows with exactly the same text count as one document. A NULL text counts
     as an empty one and comes back empty. Keys under ``min_chars`` code points always stay.
     """
     rows = docs.select(F.struct("*").alias("doc")).select(
@@ -50,9 +53,10 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
         F.hash("doc.text", "doc.doc_id").alias("row_check"),
     )
     hashes = _line_hashes(F.col("doc.text"), min_chars)
+    text = F.xxhash64(F.coalesce("doc.text", F.lit(""))).alias("text")
+    lines = rows.select(*([] if count_copies else [text]), F.explode(F.array_distinct(hashes)).alias("line")).where("line IS NOT NULL")
     common = (
-        rows.select(F.explode(F.array_distinct(hashes)).alias("line"))
-        .where("line IS NOT NULL")
+        (lines if count_copies else lines.distinct())
         .groupBy("line")
         .count()
         .where(F.col("count") >= min_documents)

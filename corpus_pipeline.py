@@ -29,8 +29,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that ten or more documents share; documents of which nothing is left go."""
-    found = line_dedup.drop_common_lines(docs).where("n_dropped < n_lines")
+    """Drop lines that ten or more different texts share; documents of which nothing is left go.
+
+    Exact copies count once here: the next stage keeps one of them, which needs its lines.
+    """
+    found = line_dedup.drop_common_lines(docs, count_copies=False).where("n_dropped < n_lines")
     text = F.col("kept_text")
     changed = F.col("doc").withField("text", text).withField("n_chars", F.char_length(text).cast("long"))
     return found.select(F.when(F.col("n_dropped") > 0, changed).otherwise(F.col("doc")).alias("doc")).select("doc.*")

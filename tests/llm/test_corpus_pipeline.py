@@ -36,6 +36,14 @@ def test_each_decision_takes_effect(spark, rows):
     assert docs.where("text LIKE '%rights reserved%'").isEmpty()
 
 
+def test_one_of_many_copies_stays_whole(spark, words):
+    text = "\n".join(" ".join(random.Random(i).choices(words, k=20)) for i in range(5)) + "\n\nThe end"
+    docs = spark.createDataFrame([(i, text, "en", "web", len(text), "x") for i in range(25)], SCHEMA)
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.keep_one_of_each_class):
+        docs = stage(spark, docs, "")
+    assert [(r["doc_id"], r["text"]) for r in docs.collect()] == [(0, text)]
+
+
 def test_run_returns_tokens_of_the_mix(spark, rows):
     folder = fresh_work_path(spark, "pipeline-test")
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
