@@ -4,7 +4,7 @@ A hash rolls over windows of seven bytes. Where its low bits are all zero a chun
 that an edit moves only the boundaries near it. Each chunk adds one symbol to the signature.
 The block size is the power of two that lets 32 to 64 chunks be expected; a second
 signature for twice that size makes texts comparable whose block sizes differ by one step.
-Texts that repeat themselves can have more chunks: the last symbol then covers the rest.
+Texts that repeat themselves can have many more chunks; each of them has its symbol.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 WINDOW = 7
 EXPECTED_BITS = 6
-MAX_BOUNDARIES = 128
 #: Bytes hashed at a time, to bound memory for very long texts.
 STRETCH = 1 << 20
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
@@ -40,7 +39,7 @@ def _rolling(data: np.ndarray) -> np.ndarray:
 
 def _signature(sums: np.ndarray, strength: np.ndarray, block: int) -> str:
     """Two letters for each chunk; the last one holds all that follows the last boundary."""
-    closing = np.flatnonzero(strength >= block)[:MAX_BOUNDARIES]
+    closing = np.flatnonzero(strength >= block)
     total = np.concatenate([[0], np.cumsum(sums)])
     edges = np.unique(np.concatenate([[0], closing + 1, [len(sums)]]))
     symbols = np.diff(total[edges]) * 0x9E3779B1 >> 20 & 0xFFF
@@ -90,7 +89,12 @@ def _common_subsequence(a: list[str], b: list[str]) -> int:
 def _compare(a: str, b: str) -> float:
     """1 less the edit distance (insertions and deletions) over the length of both signatures."""
     left, right = ([x[i : i + 2] for i in range(0, len(x), 2)] for x in (a, b))
-    return 2 * _common_subsequence(left, right) / max(1, len(left) + len(right))
+    total, same = len(left) + len(right), 0
+    # Equal ends belong to a longest common subsequence; without them long signatures are quick.
+    for _ in range(2):
+        n = next((i for i, (x, y) in enumerate(zip(left, right)) if x != y), min(len(left), len(right)))
+        same, left, right = same + n, left[n:][::-1], right[n:][::-1]
+    return 2 * (same + _common_subsequence(left, right)) / max(1, total)
 
 
 def likeness(a: str, b: str) -> float:

@@ -22,6 +22,13 @@ def test_edits_keep_texts_near_and_others_stay_far(words):
         assert likeness(fingerprint(text), fingerprint(other)) < 0.3
 
 
+def test_all_of_a_repetitive_text_counts(words):
+    rng = random.Random(4)
+    for _ in range(200):
+        line, other = text_of(rng, words, 8), text_of(rng, words, 8)
+        assert likeness(fingerprint(line * 200), fingerprint(line * 100 + other * 100)) < 0.8
+
+
 def test_common_subsequence_is_that_of_the_table():
     rng = random.Random(2)
     for _ in range(200):
