@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
 
-#: Terms that reject a URL alone.
+#: Terms that reject a URL alone; the forms of a term stand between bars. One escort may be a car.
 STRICT_TERMS = (
-    "camgirls", "cialis", "escorts", "hentai", "malware", "phishing", "porn", "porno", "viagra", "warez", "xxx",
+    "camgirls|camgirl", "cialis", "escorts", "hentai", "malware", "phishing", "porn", "porno", "viagra", "warez", "xxx",
 )
 #: Terms that reject a URL only together.
 SOFT_TERMS = (
-    "ads", "adult", "bet", "bonus", "casino", "cheap", "click", "crack", "dating", "farm", "free", "jackpot",
-    "loan", "pharmacy", "pills", "poker", "popup", "replica", "slots", "spam", "track", "win",
+    "ads|ad", "adult|adults", "bet|bets", "bonus|bonuses", "casino|casinos", "cheap", "click|clicks", "crack|cracks",
+    "dating", "farm|farms", "free", "jackpot|jackpots", "loan|loans", "pharmacy|pharmacies", "pills|pill", "poker",
+    "popup|popups", "replica|replicas", "slots|slot", "spam", "track|tracks", "win|wins",
 )
 
 
@@ -44,7 +45,8 @@ def _matcher(policy: UrlPolicy) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for strict, terms in ((False, policy.soft_terms), (True, policy.strict_terms)):
         for term in terms:
-            found.add_word(term.lower(), (term.lower(), strict))
+            for form in term.lower().split("|"):
+                found.add_word(form, (form, term, strict))
     found.make_automaton()
     return found
 
@@ -62,14 +64,14 @@ def _rules_by_host(policy: UrlPolicy) -> dict[str, list[tuple[str, str, str]]]:
 
 
 def term_hits(url: str, policy: UrlPolicy) -> tuple[int, int]:
-    """Distinct strict and soft terms that stand alone in the URL."""
+    """Distinct strict and soft terms that stand alone in the URL; all forms of a term count as one."""
     matcher = _matcher(policy)
     if matcher.kind != ahocorasick.AHOCORASICK:
         return 0, 0
     text = url.lower()
     strict, soft = set(), set()
-    for end, (term, is_strict) in matcher.iter(text):
-        before, after = end - len(term), end + 1
+    for end, (form, term, is_strict) in matcher.iter(text):
+        before, after = end - len(form), end + 1
         if (before >= 0 and text[before].isalnum()) or (after < len(text) and text[after].isalnum()):
             continue
         (strict if is_strict else soft).add(term)

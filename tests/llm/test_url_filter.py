@@ -13,6 +13,11 @@ def test_hits_count_only_where_terms_stand_alone():
     assert term_hits("http://a.org/bet", UrlPolicy(strict_terms=(), soft_terms=())) == (0, 0)
 
 
+def test_forms_of_a_term_count_as_one():
+    assert term_hits("http://free-bets.example.net/", UrlPolicy()) == (0, 2)
+    assert term_hits("http://a.org/bet/bets/casinos", UrlPolicy()) == (0, 2)
+
+
 def test_rules_and_verdicts(spark):
     expected = {
         "http://Example.COM/en/a?b#c": ("example.com", "/en/a", "example.com/en/", "block"),
