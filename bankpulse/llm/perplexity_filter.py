@@ -1,9 +1,9 @@
 """Quality rules with an n-gram language model: odd and monotonous documents go.
 
-The model is a modified Kneser-Ney model over character four-grams, counted by Spark over
-all documents. Characters fall into 64 symbols, which bounds the model whatever the corpus
-holds. Each order is a sorted array of n-gram keys beside their log probabilities. A
-language's documents set its band of perplexity; what lies outside is rejected.
+Each language has a modified Kneser-Ney model over runs of three characters, counted by Spark
+over all its documents. Every character counts as itself, so that odd marks stand out, and the
+model grows with what the corpus holds. Each order is a sorted array of n-gram keys beside their
+log probabilities. A language's documents set its band of perplexity; what lies outside is rejected.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,39 +20,25 @@ from pyspark.sql import functions as F
 
 from bankpulse.session import fresh_work_path
 
-ORDER, BITS = 4, 6
+#: Three code points of 21 bits fill a 64-bit key.
+ORDER, BITS = 3, 21
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = "#*$%&|<>"
+BLANK_CODES = np.array([code for code in range(0x3001) if chr(code).isspace()], np.uint32)
 #: Characters that are scored at a time, to bound a task's memory.
 CHUNK_CHARS = 500_000
 FEATURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
-@lru_cache(maxsize=1)
-def _symbol_table() -> np.ndarray:
-    """Symbol of each code point: 0 blank, 1-26 a-z, 27 digit, 28-31 marks, 32-63 other letters."""
-    def symbol(code: int) -> int:
-        char = chr(code)
-        if "a" <= char <= "z":
-            return code - 96
-        if char.isspace():
-            return 0
-        if char.isalpha():
-            return 32 + code % 32
-        return 27 if char.isdigit() else {".": 28, ",": 29}.get(char, 30 + code % 2)
-
-    return np.fromiter(map(symbol, range(0x110000)), np.uint8, 0x110000)
-
-
 def gram_keys(text: str) -> np.ndarray:
-    """A 24-bit key for each run of four symbols, blanks before the text included."""
+    """A key for each run of three characters, blanks before the text included."""
     codes = np.frombuffer((" " * ORDER + text.lower()).encode("utf-32-le", "replace"), "<u4")
-    symbols = _symbol_table()[codes].astype(np.int32)
+    symbols = np.where(np.isin(codes, BLANK_CODES), 0, codes).astype(np.int64)
     # Runs of blanks count as one, but for those that lead in.
     keep = (symbols > 0) | (np.roll(symbols, 1) > 0)
     keep[:ORDER] = True
     symbols = symbols[keep]
-    keys = np.zeros(len(symbols) - ORDER, np.int32)
+    keys = np.zeros(len(symbols) - ORDER, np.int64)
     for k in range(ORDER):
         keys = (keys << BITS) | symbols[k + 1 : len(symbols) - ORDER + k + 1]
     return keys
@@ -85,7 +70,7 @@ class CharModel:
 
 def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> CharModel:
     """The model from the counts of the longest n-grams, whose keys are sorted."""
-    levels = [(keys.astype(np.int32), counts.astype(np.int64))]
+    levels = [(keys.astype(np.int64), counts.astype(np.int64))]
     for order in range(ORDER - 1, 0, -1):
         # Shorter n-grams count the different symbols seen before them.
         levels.append(np.unique(levels[-1][0] & ((1 << BITS * order) - 1), return_counts=True))
@@ -110,21 +95,29 @@ def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> CharModel:
     return CharModel(tuple(model))
 
 
-def fit_char_model(docs: DataFrame) -> CharModel:
-    """Count the n-grams of every whole ``text`` and build the model; at most 64**4 counts reach the driver."""
+def fit_char_models(docs: DataFrame) -> dict[str | None, CharModel]:
+    """Count the n-grams of every whole ``text`` and build a model for each ``lang``, NULL included."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        totals: dict[str | None, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for keys in _chunked_keys(batch["text"]):
-                found, n = np.unique(np.concatenate(keys), return_counts=True)
-                both, where = np.unique(np.concatenate([total[0], found]), return_inverse=True)
-                total = both, np.bincount(where, np.concatenate([total[1], n])).astype(np.int64)
-        yield pd.DataFrame({"gram": total[0], "n": total[1]})
+            for lang, texts in _by_language(batch["text"], batch["lang"]):
+                for keys in _chunked_keys(texts):
+                    found, n = np.unique(np.concatenate(keys), return_counts=True)
+                    known, before = totals.get(lang, (found[:0], n[:0]))
+                    both, where = np.unique(np.concatenate([known, found]), return_inverse=True)
+                    totals[lang] = both, np.bincount(where, np.concatenate([before, n])).astype(np.int64)
+        for lang, (grams, n) in totals.items():
+            yield pd.DataFrame({"lang": pd.Series([lang] * len(grams), dtype=object), "gram": grams, "n": n})
+
+    counted = docs.where("text IS NOT NULL").select("text", "lang").mapInPandas(count, "lang string, gram long, n long")
+    found = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas().sort_values("gram")
+    return {lang: kneser_ney(n["gram"].to_numpy(), n["n"].to_numpy()) for lang, n in _by_language(found, found["lang"])}
+
 
-    counted = docs.where("text IS NOT NULL").select("text").mapInPandas(count, "gram int, n long")
-    found = counted.groupBy("gram").agg(F.sum("n").alias("n")).toPandas().sort_values("gram")
-    return kneser_ney(found["gram"].to_numpy(), found["n"].to_numpy())
+def _by_language(rows: pd.Series | pd.DataFrame, langs: pd.Series) -> Iterator[tuple[str | None, pd.Series | pd.DataFrame]]:
+    for lang, part in rows.groupby(langs.to_numpy(), dropna=False):
+        yield (None if pd.isna(lang) else lang), part
 
 
 def _chunked_keys(texts: pd.Series) -> Iterator[list[np.ndarray]]:
@@ -171,27 +164,33 @@ def text_features(text: str | None) -> tuple[int, int, int, int, int]:
 
 
 def judge_quality(
-    docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, spread: float = 4.0
+    docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, spread: float = 2.5
 ) -> DataFrame:
     """Base rules and perplexity bands for every row: ``doc`` (the input row), features and ``kept``.
 
     ``docs`` needs ``text`` and ``lang``. ``base_failed`` marks texts of under ``min_words`` words, or
     with more than ``max_repeat_percent`` of them in repeated windows. Of the others, each
     language (NULL counts as one) keeps those whose log perplexity is within ``spread``
-    interquartile ranges of its median. A NULL text is an empty one.
+    interquartile ranges of its median; the default suits documents labelled by quality. A NULL
+    text is an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(fit_char_model(docs))
+    shared = docs.sparkSession.sparkContext.broadcast(fit_char_models(docs))
 
     @F.pandas_udf(FEATURES + ", log_perplexity double")
-    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         names = [field.split()[0] for field in FEATURES.split(", ")]
-        for texts in batches:
+        for texts, langs in batches:
             found = pd.DataFrame([text_features(t) for t in texts], columns=names, dtype="int64")
-            yield found.assign(log_perplexity=log_perplexities(texts, shared.value))
+            scores = pd.Series(np.nan, texts.index)
+            for lang, part in _by_language(texts, langs):
+                # A language without any text has no model, and nothing to score.
+                if lang in shared.value:
+                    scores[part.index] = log_perplexities(part, shared.value[lang])
+            yield found.assign(log_perplexity=scores.to_numpy())
 
     path = fresh_work_path(docs.sparkSession, "quality")
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"), "text")
-    measured = rows.select("doc", measure("text").alias("found")).select("doc", "found.*")
+    measured = rows.select("doc", measure("text", "doc.lang").alias("found")).select("doc", "found.*")
     too_repetitive = F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeat_percent
     measured.withColumn("base_failed", (F.col("n_words") < min_words) | too_repetitive).write.parquet(path)
     judged = docs.sparkSession.read.parquet(path)

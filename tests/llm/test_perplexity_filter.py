@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from bankpulse.llm.perplexity_filter import FEATURES, fit_char_model, judge_quality, text_features
+from bankpulse.llm.perplexity_filter import BITS, FEATURES, fit_char_models, judge_quality, text_features
 
 
 def plain_features(text):
@@ -27,11 +27,11 @@ def test_measures_are_those_of_the_plain_version():
 
 def test_probabilities_after_any_symbols_add_up_to_one(spark, words):
     rng = random.Random(4)
-    docs = spark.createDataFrame([(" ".join(rng.choices(words, k=40)),) for _ in range(50)] + [(None,)], "text string")
-    model = fit_char_model(docs)
+    docs = spark.createDataFrame([(" ".join(rng.choices(words, k=40)), "en") for _ in range(50)] + [(None, "en")], "text string, lang string")
+    model = fit_char_models(docs)["en"]
     for _ in range(50):
-        before = rng.randrange(1 << 18) if rng.random() < 0.5 else int(rng.choice(model.orders[3][2]))
-        keys = ((before << 6) + np.arange(64)).astype(np.int32)
+        before = rng.randrange(1 << 2 * BITS) if rng.random() < 0.5 else int(rng.choice(model.orders[2][2]))
+        keys = (before << BITS) + np.arange(1 << BITS)
         assert abs(np.exp(model.log_prob(keys)).sum() - 1) < 1e-6
 
 
@@ -53,5 +53,15 @@ def test_junk_goes_and_clean_text_stays(spark, words):
     assert tuple(found[3][n] for n in names) == plain_features(clean[3])
 
 
+def test_words_with_odd_marks_go(spark, words):
+    rng = random.Random(6)
+    # Made-up junk: the last 10 texts have a percent sign after every word, not a question mark.
+    texts = [" ".join(w + "?%"[i >= 300] for w in rng.choices(words, k=100)) for i in range(310)]
+    docs = spark.createDataFrame([(i, t, "de") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = {r["doc"]["doc_id"] for r in judge_quality(docs).where("kept").collect()}
+    assert len(kept) >= 297
+    assert not kept & set(range(300, 310))
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string")).collect() == []
