@@ -24,6 +24,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_CHARS = 100_000
 #: Between a word character and a blank the split pattern always has a boundary.
 _SAFE = re.compile(r"\w(?=[ \n])")
+#: A run of white space on which the split pattern's look-ahead would exhaust the stack.
+_LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -52,8 +54,18 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 
 def encode_text(text: str | None, encoder: tiktoken.Encoding) -> bytes:
-    ids = [np.asarray(encoder.encode_ordinary(piece), "<u4") for piece in safe_pieces(text or "")]
-    return np.concatenate(ids).tobytes()
+    """Token ids of a whole text of any length, as bytes.
+
+    The split pattern takes a run of white space as one match, less its last character if text
+    follows. Very long runs are cut out by that rule and encoded without the pattern.
+    """
+    text, found, start = text or "", [], 0
+    for run in _LONG_BLANK.finditer(text):
+        found += map(encoder.encode_ordinary, safe_pieces(text[start : run.start()]))
+        start = run.end() - (run.end() < len(text))
+        found.append(encoder._encode_single_piece(text[run.start() : start]))
+    found += map(encoder.encode_ordinary, safe_pieces(text[start:]))
+    return np.concatenate([np.asarray(ids, "<u4") for ids in found]).tobytes()
 
 
 def decode_ids(ids: bytes, encoder: tiktoken.Encoding) -> bytes:

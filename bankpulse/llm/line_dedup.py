@@ -12,6 +12,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankpulse.session import fresh_work_path
+
 BLANKS = " \t\n\x0b\x0c\r"
 SALTS = 32
 
@@ -36,7 +38,11 @@ def _line_hashes(text: Column, min_chars: int) -> Column:
 
 
 def drop_common_lines(
-    docs: DataFrame, min_documents: int = 10, min_chars: int = 1, count_copies: bool = True
+    docs: DataFrame,
+    min_documents: int = 10,
+    min_chars: int = 1,
+    count_copies: bool = True,
+    own_share: float = 0.0,
 ) -> DataFrame:
     """Drop every line whose key occurs in at least ``min_documents`` documents.
 
@@ -46,6 +52,10 @@ def drop_common_lines(
     Each row counts as a document, repeated rows and NULL ids included. Without ``count_copies``,
     rows with exactly the same text count as one document. A NULL text counts
     as an empty one and comes back empty. Keys under ``min_chars`` code points always stay.
+
+    With ``own_share``, a line must also occur in ``min_documents`` documents of which at least that
+    share of characters is not in common lines. So lines that only the edited copies of one text
+    share stay, while a licence that stands in documents of all kinds goes from the copies too.
     """
     rows = docs.select(F.struct("*").alias("doc")).select(
         "doc",
@@ -63,14 +73,25 @@ def drop_common_lines(
     )
     # A line in a third of all documents meets its key in many tasks, not in one.
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
-    dropped = (
-        rows.select("row_key", "row_check", F.posexplode(hashes).alias("position", "line"))
+    sizes = F.transform(text_lines(F.col("doc.text")), F.char_length)
+    placed = F.posexplode(F.arrays_zip(hashes.alias("line"), sizes.alias("size"))).alias("position", "of")
+    matched = (
+        rows.select("row_key", "row_check", text, F.char_length("doc.text").alias("n_chars"), placed)
+        .select("row_key", "row_check", "text", "n_chars", "position", "of.*")
         .where("line IS NOT NULL")
         .withColumn("salt", F.pmod("row_key", F.lit(SALTS)).cast("int"))
         .join(common.select("line", salts), ["line", "salt"], "left_semi")
-        .groupBy("row_key", "row_check")
-        .agg(F.array_sort(F.collect_set("position")).alias("positions"))
     )
+    if own_share > 0:
+        path = fresh_work_path(docs.sparkSession, "common-lines")
+        matched.distinct().write.parquet(path)
+        matched = docs.sparkSession.read.parquet(path)
+        copies = matched.groupBy("row_key", "row_check").agg((F.sum("size") / F.first("n_chars")).alias("share"))
+        own = matched.join(copies.where(F.col("share") > 1 - own_share), ["row_key", "row_check"], "left_anti")
+        own = own.select("line", "row_key" if count_copies else "text").distinct().groupBy("line").count()
+        common = own.where(F.col("count") >= min_documents)
+        matched = matched.join(common.select("line", salts), ["line", "salt"], "left_semi")
+    dropped = matched.groupBy("row_key", "row_check").agg(F.array_sort(F.collect_set("position")).alias("positions"))
     found = rows.join(dropped.hint("shuffle_hash"), ["row_key", "row_check"], "left").select(
         "doc", text_lines(F.col("doc.text")).alias("lines"), "positions"
     )

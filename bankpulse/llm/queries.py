@@ -18,7 +18,10 @@ from bankpulse.llm import (
     perplexity_filter,
     source_mix,
     token_files,
+    tree_bpe,
     url_filter,
+    vector_codes,
+    whitening,
 )
 from bankpulse.session import fresh_work_path, ship_package
 
@@ -103,3 +106,44 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     found = perplexity_filter.judge_quality(_table(spark, folder, "documents", "doc_id", "text", "lang"))
     measures = [field.split()[0] for field in perplexity_filter.FEATURES.split(", ")]
     return found.select("doc.doc_id", *measures, "base_failed", "kept", "log_perplexity")
+
+
+def whole_text_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode each document by halves that are joined, decode it, and return digests of ids and text."""
+    tokenizer = token_files.read_tokenizer()
+    encoded = tree_bpe.encode_documents(_table(spark, folder, "documents", "doc_id", "text"), tokenizer)
+    found = tree_bpe.decode_documents(encoded.select("doc.doc_id", "n_tokens", "token_ids"), tokenizer)
+    return found.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of each vector, how far it is from it, and the same summed over the vectors of its label."""
+    vectors = _table(spark, folder, "embeddings", "vec_id", "embedding", "label")
+    codebooks = vector_codes.fit_codebooks(vectors)
+    path = fresh_work_path(spark, "vector-codes")
+    vector_codes.encode_vectors(vectors, codebooks).select("row.vec_id", "row.label", "code", "error").write.parquet(path)
+    coded = spark.read.parquet(path)
+    sums = coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebooks.sha256()).alias("codebooks_sha256")
+    )
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The first sixteen whitened components of each vector, one a row, with measures of the fit."""
+    found = whitening.whiten(_table(spark, folder, "embeddings", "vec_id", "embedding"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    return found.select("row.vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        "deviation",
+        "part.whitened",
+        "part.explained",
+        "identity_error",
+    )

@@ -13,16 +13,19 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Sequence as Steps
+from tokenizers.pre_tokenizers import Split
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
@@ -34,10 +37,14 @@ BLOCK_SCHEMA = (
     "shard int, block int, first_id long, n_ids int, n_escapes int, words binary, "
     "doc_ids array<long>, doc_ends array<int>"
 )
-#: Words that an encoder remembers, texts that it splits and characters that it encodes at a time.
-_KNOWN_WORDS, _TEXTS_AT_ONCE, _CHARS_AT_ONCE = 1_000_000, 500, 2_000
-#: A space with more white space after it, which the tokenizer splits by what follows.
+#: Pieces of text that an encoder remembers, and characters that it encodes at a time.
+_KNOWN_PIECES, _CHARS_AT_ONCE = 700_000, 2_000
+#: Parts the pieces of a word, and those that are encoded in one string.
+_SEPARATOR = "\0"
+#: A space before white space; after white space too, the tokenizer may start no token there.
 _BLANK_RUN = re.compile(r" \s")
+#: Letters and digits end a token where a mark or a line's end follows.
+_BEFORE_MARK = r"([\pL\pN])([!-/:-@\[-`{-~\n])"
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -47,54 +54,81 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encodes texts word by word, each different word once as long as it is remembered.
+    """Encodes texts piece by piece, each different piece once as long as it is remembered.
 
-    The tokenizer starts a token at every single space, so that words with the space before
-    them give the ids of the whole text. Texts with longer runs of blanks are encoded whole.
+    The tokenizer starts a token at every single space, and ends one between a letter and a mark.
+    So the ids of words with the space before them, and of the marks behind, are those of the whole
+    text. Arrow parts the texts and finds the different pieces of a batch; only those meet Python.
+    Texts with longer runs of blanks are encoded whole.
     """
 
     def __init__(self, tokenizer: str) -> None:
         # Spark already runs one task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.encode_special_tokens = True
-        vocabulary = self._tokenizer.get_vocab()
-        # In a byte-level vocabulary each character of a token stands for one byte.
-        self._n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words, each after a space, many in one string, and part the ids by their bytes."""
+        self._tokenizer, self._parted = Tokenizer.from_str(tokenizer), Tokenizer.from_str(tokenizer)
+        self._tokenizer.encode_special_tokens = self._parted.encode_special_tokens = True
+        self._parted.pre_tokenizer = Steps([Split(_SEPARATOR, "removed"), self._parted.pre_tokenizer])
+        self.token_bytes = token_bytes(self._tokenizer)
+        self._known: dict[str, bytes] = {"": b""}
+
+    def _learn(self, pieces: Iterable[str]) -> None:
+        """Encode many pieces in one string, and part the ids by their bytes."""
         groups, size = [[]], 0
-        for word in words:
+        for piece in pieces:
             if size > _CHARS_AT_ONCE:
                 groups.append([])
                 size = 0
-            groups[-1].append(word)
-            size += len(word) + 1
-        texts = [" " + " ".join(group) for group in groups]
-        for group, found in zip(groups, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            groups[-1].append(piece)
+            size += len(piece)
+        texts = map(_SEPARATOR.join, groups)
+        for group, found in zip(groups, self._parted.encode_batch_fast(list(texts), add_special_tokens=False)):
             ids = np.array(found.ids, "<u4")
-            ends = np.cumsum([len(word.encode()) + 1 for word in group])
-            cuts = (4 * np.searchsorted(np.cumsum(self._n_bytes[ids]), ends, side="right")).tolist()
+            ends = np.cumsum([len(piece.encode()) for piece in group])
+            cuts = (4 * np.searchsorted(np.cumsum(self.token_bytes[ids]), ends, side="right")).tolist()
             data = ids.tobytes()
             self._known.update(zip(group, map(data.__getitem__, map(slice, [0, *cuts], cuts))))
 
     def __call__(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = [text or "" for text in texts[start : start + _TEXTS_AT_ONCE]]
-            split = [None if _BLANK_RUN.search(text) else text.split(" ") for text in some]
-            if len(self._known) > _KNOWN_WORDS:
-                self._known.clear()
-            new = set().union(*[words[1:] for words in split if words]).difference(self._known)
-            if new:
-                self._learn(list(new))
-            heads = [words[0] if words else text for text, words in zip(some, split)]
-            for head, words in zip(self._tokenizer.encode_batch_fast(heads, add_special_tokens=False), split):
-                ids = [array("I", head.ids).tobytes(), *map(self._known.__getitem__, (words or [])[1:])]
-                yield np.frombuffer(b"".join(ids), "<u4")
+        unsafe = {i: text for i, text in enumerate(texts) if text and (_BLANK_RUN.search(text) or _SEPARATOR in text)}
+        safe = pa.array(["" if i in unsafe else text or "" for i, text in enumerate(texts)], pa.large_string())
+        words = pc.split_pattern(pc.replace_substring_regex(safe, _BEFORE_MARK, rf"\1{_SEPARATOR}\2"), " ")
+        pieces = pc.split_pattern(words.flatten(), _SEPARATOR)
+        coded = pieces.flatten().dictionary_encode()
+        text_starts, word_starts = (x.offsets.to_numpy().astype(np.int64) for x in (words, pieces))
+        # All words but the first of a text have a space before them.
+        spaced = np.zeros(len(coded), np.int64)
+        spaced[word_starts[:-1]] = 1
+        spaced[word_starts[text_starts[:-1]]] = 0
+        places = 2 * coded.indices.to_numpy().astype(np.int64) + spaced
+        used = np.zeros(2 * len(coded.dictionary), bool)
+        used[places] = True
+        names = coded.dictionary.to_numpy(zero_copy_only=False)
+        plain, after_space = names[used[::2]].tolist(), names[used[1::2]].tolist()
+        keys = [*plain, *map(" ".__add__, after_space)]
+        if len(self._known) > _KNOWN_PIECES:
+            self._known = {"": b""}
+        if new := set(keys).difference(self._known):
+            self._learn(new)
+        row = np.empty(len(used), np.int64)
+        row[np.concatenate([2 * np.flatnonzero(used[::2]), 2 * np.flatnonzero(used[1::2]) + 1])] = np.arange(len(keys))
+        found = pa.array(map(self._known.__getitem__, keys), pa.large_binary()).take(pa.array(row[places]))
+        _, ends, data = found.buffers()
+        ids, ends = np.frombuffer(data or b"", "<u4"), np.frombuffer(ends, np.int64) // 4
+        bounds = ends[word_starts[text_starts]].tolist()
+        for i, (start, end) in enumerate(zip(bounds[:-1], bounds[1:])):
+            if i in unsafe:
+                yield np.array(self._tokenizer.encode(unsafe[i], add_special_tokens=False).ids, "<u4")
+            else:
+                yield ids[start:end]
+
+
+def token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """Bytes that each id stands for: in a byte-level vocabulary each character of a token is one."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    return sizes
 
 
 @lru_cache(maxsize=1)

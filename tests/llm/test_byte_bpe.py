@@ -41,3 +41,16 @@ def test_round_trip_of_every_row(spark, ranks):
 def test_empty_table(spark, ranks):
     docs = spark.createDataFrame([], "text string")
     assert byte_bpe.encode_documents(docs, ranks).collect() == []
+
+
+def test_very_long_runs_of_blanks(ranks, monkeypatch):
+    encoder = byte_bpe.encoding(ranks)
+    for blank in (" ", "\t", "\n", "\r\n"):
+        text = "a" + blank * 1_000_000 + "b " + blank * 1_000_000
+        assert byte_bpe.decode_ids(byte_bpe.encode_text(text, encoder), encoder).decode() == text
+    # The same cuts at runs that the library can encode give its ids.
+    monkeypatch.setattr(byte_bpe, "_LONG_BLANK", byte_bpe.re.compile(byte_bpe._LONG_BLANK.pattern.replace("50000", "3")))
+    rng = random.Random(3)
+    for _ in range(500):
+        text = "".join(rng.choices(["ab", " ", "\n", "'s", "\u3000", ".", "é"], [1, 4, 2, 1, 1, 1, 1], k=rng.randint(0, 60)))
+        assert np.frombuffer(byte_bpe.encode_text(text, encoder), "<u4").tolist() == encoder.encode_ordinary(text)

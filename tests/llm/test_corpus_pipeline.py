@@ -44,6 +44,23 @@ def test_one_of_many_copies_stays_whole(spark, words):
     assert [(r["doc_id"], r["text"]) for r in docs.collect()] == [(0, text)]
 
 
+def test_edited_copies_keep_the_lines_they_share(spark, words):
+    lines = [" ".join(random.Random(i).choices(words, k=20)) for i in range(7)]
+    made = []
+    for i in range(25):
+        own = [*lines[: i % 7], lines[i % 7] + f" {i}", *lines[i % 7 + 1 :], "All rights reserved"]
+        made.append((i, "\n".join(own)))
+    others = [(100 + i, " ".join(random.Random(50 + i).choices(words, k=40)) + "\nAll rights reserved") for i in range(12)]
+    docs = spark.createDataFrame([(i, text, "en", "web", len(text), "x") for i, text in made + others], SCHEMA)
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_shared_lines(spark, docs, "").collect()}
+    assert found == {i: text.removesuffix("\nAll rights reserved") for i, text in made + others}
+
+
+def test_documents_without_labels_stay(spark, words):
+    docs = spark.createDataFrame([(i, t, None, "web", 1, "x") for i, t in enumerate(["one two", "", None, "12"])], SCHEMA)
+    assert [r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [0]
+
+
 def test_run_returns_tokens_of_the_mix(spark, rows):
     folder = fresh_work_path(spark, "pipeline-test")
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
