@@ -18,12 +18,20 @@ from bankpulse.session import fresh_work_path, ship_package
 
 #: Below this score the languages are too close to tell apart.
 LANGUAGE_SCORE = 0.5
+#: A document of which less than this share is its own text is a copy to the line stage.
+OWN_SHARE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told, and put the one found into ``lang``."""
+    """Drop documents whose language can't be told, and put the one found into ``lang``.
+
+    Without any label no language can be learned; then all documents with letters stay as they are.
+    """
     ship_package(spark)
-    found = language_id.identify_languages(docs, language_id.fit_languages(docs))
+    model = language_id.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify_languages(docs, model)
     known = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LANGUAGE_SCORE))
     return known.select(F.col("doc").withField("lang", F.col("lang_pred")).alias("doc")).select("doc.*")
 
@@ -31,9 +39,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that ten or more different texts share; documents of which nothing is left go.
 
-    Exact copies count once here: the next stage keeps one of them, which needs its lines.
+    Lines that only copies of one text share stay, exact or edited ones: the next stage keeps
+    one of the copies, which needs its lines.
     """
-    found = line_dedup.drop_common_lines(docs, count_copies=False).where("n_dropped < n_lines")
+    found = line_dedup.drop_common_lines(docs, count_copies=False, own_share=OWN_SHARE).where("n_dropped < n_lines")
     text = F.col("kept_text")
     changed = F.col("doc").withField("text", text).withField("n_chars", F.char_length(text).cast("long"))
     return found.select(F.when(F.col("n_dropped") > 0, changed).otherwise(F.col("doc")).alias("doc")).select("doc.*")
