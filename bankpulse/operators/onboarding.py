@@ -23,9 +23,14 @@ def contract_map(enrol_connect: DataFrame, enrol_onboard: DataFrame) -> DataFram
     return first.unionByName(second).select("customer_id", normalize_key("contract_number").alias("contract_number"))
 
 
-def contract_pairs(enrol_connect: DataFrame, enrol_onboard: DataFrame) -> DataFrame:
-    """Distinct ``(contract_number, customer_id)`` pairs, for resolving usernames to customers."""
-    return contract_map(enrol_connect, enrol_onboard).distinct()
+def enrolled_contracts(enrol_connect: DataFrame, enrol_onboard: DataFrame) -> DataFrame:
+    """Each customer and contract of the contract map once, with ``enrolled_on``, its earliest enrolment date."""
+    first = enrol_connect.select("customer_id", "contract_number", F.col("contract_created").alias("enrolled"))
+    second = enrol_onboard.select("customer_id", "contract_number", F.col("onboarded_date").alias("enrolled"))
+    both = first.withColumn("contract_number", F.col("contract_number").cast("string")).unionByName(second)
+    return both.groupBy("customer_id", normalize_key("contract_number").alias("contract_number")).agg(
+        F.to_date(F.min("enrolled")).alias("enrolled_on")
+    )
 
 
 def onboarded_profiles(enrol_connect: DataFrame, enrol_onboard: DataFrame, bank_customers: DataFrame) -> DataFrame:

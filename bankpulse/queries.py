@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bankpulse.config import DEFAULT_CONFIG, ReportConfig
-from bankpulse.operators import accounts, campaigns, identity, logins, metrics, onboarding, transactions
+from bankpulse.operators import accounts, campaigns, identity, key_audit, logins, metrics, onboarding, transactions, uplift
+from bankpulse.plans import lapse_risk as lapses
+from bankpulse.plans import persona_movement as movement
 from bankpulse.plans import status
 from bankpulse.plans.daily_run import daily_report_run as run_daily_reports
 from bankpulse.plans.engagement import EngagementPlan
@@ -378,6 +380,31 @@ def lead_follow_up_status(spark: SparkSession, root: str) -> DataFrame:
     return campaigns.lead_follow_up_status(t.follow_up_contacts, t.get("leads"))
 
 
+def follow_up_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Per contact method, how many more dormant customers return than comparable ones nobody contacted."""
+    p = _plan(spark, root)
+    contracts = onboarding.enrolled_contracts(p.t.enrol_connect, p.t.enrol_onboard)
+    return uplift.follow_up_uplift(p.t.follow_up_contacts, p.logins, contracts, p.anchor)
+
+
+def persona_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles by persona and month, with the persona of the month before."""
+    p = _plan(spark, root)
+    contracts = onboarding.enrolled_contracts(p.t.enrol_connect, p.t.enrol_onboard)
+    return movement.persona_movement(p.logins, p.t.digital_txns, contracts)
+
+
+def lapse_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Each active user's risk to stop logging in for 30 days, predicted 30 days before the anchor."""
+    p = _plan(spark, root)
+    return lapses.lapse_risk(p.logins, p.anchor)
+
+
+def unmatched_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose key finds no partner, for every link between the tables."""
+    return key_audit.unmatched_key_audit(Tables(spark, root))
+
+
 # -- status reports -------------------------------------------------------------------------
 
 

@@ -36,17 +36,18 @@ def csv_export(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def csv_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def csv_read(spark: SparkSession, path: str, schema: T.StructType, mode: str = "FAILFAST") -> DataFrame:
     """Read a report folder back with its declared schema (quoted line breaks allowed).
 
-    An empty field reads as NULL and a quoted empty field as an empty string.
+    An empty field reads as NULL and a quoted empty field as an empty string. ``mode`` says what
+    becomes of broken rows, as in Spark's reader.
     """
     raw = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("emptyValue", EMPTY_MARKER)
         .option("multiLine", "true")
-        .option("mode", "FAILFAST")
+        .option("mode", mode)
         .csv(path)
     )
     restored = [

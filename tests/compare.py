@@ -57,6 +57,7 @@ def assert_same_rows(spark_df, con, sql, ordered=False):
 TABLES = [
     "region_dim", "branch_dim", "bank_customers", "customer_details", "bank_accounts", "account_snapshots",
     "enrol_connect", "enrol_onboard", "channel_activity", "digital_txns", "ledger_postings", "follow_up_contacts",
+    "leads",
 ]
 
 

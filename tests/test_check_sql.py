@@ -6,17 +6,18 @@ from bankpulse import queries as Q
 from bankpulse.operators import (
     accounts_sql,
     campaigns_sql,
+    key_audit_sql,
     logins_sql,
     metrics_sql,
     onboarding_sql,
     transactions_sql,
 )
-from bankpulse.plans import engagement_sql, status_sql
+from bankpulse.plans import engagement_sql, movement_sql, status_sql
 from bankpulse.streaming import feeds_sql
 
 from compare import assert_same_rows, duck
 
-MODULES = [accounts_sql, campaigns_sql, logins_sql, metrics_sql, onboarding_sql, transactions_sql, engagement_sql, status_sql, feeds_sql]
+MODULES = [accounts_sql, campaigns_sql, logins_sql, metrics_sql, onboarding_sql, transactions_sql, engagement_sql, status_sql, feeds_sql, key_audit_sql, movement_sql]
 CHECKS = sorted(
     (name.lower(), sql)
     for module in MODULES
