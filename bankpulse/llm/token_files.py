@@ -11,9 +11,8 @@ Parquet, and so to any store, with its usual commit of finished tasks.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -37,12 +36,22 @@ BLOCK_SCHEMA = (
     "shard int, block int, first_id long, n_ids int, n_escapes int, words binary, "
     "doc_ids array<long>, doc_ends array<int>"
 )
+_BLOCK_TYPES = pa.schema(
+    [
+        *[(name, pa.int32()) for name in ("shard", "block")],
+        ("first_id", pa.int64()),
+        *[(name, pa.int32()) for name in ("n_ids", "n_escapes")],
+        ("words", pa.binary()),
+        ("doc_ids", pa.list_(pa.int64())),
+        ("doc_ends", pa.list_(pa.int32())),
+    ]
+)
 #: Pieces of text that an encoder remembers, and characters that it encodes at a time.
-_KNOWN_PIECES, _CHARS_AT_ONCE = 700_000, 2_000
+_KNOWN_PIECES, _CHARS_AT_ONCE = 400_000, 2_000
 #: Parts the pieces of a word, and those that are encoded in one string.
 _SEPARATOR = "\0"
 #: A space before white space; after white space too, the tokenizer may start no token there.
-_BLANK_RUN = re.compile(r" \s")
+_UNSAFE = r" [\s\x0b\x85\pZ]|\x00"
 #: Letters and digits end a token where a mark or a line's end follows.
 _BEFORE_MARK = r"([\pL\pN])([!-/:-@\[-`{-~\n])"
 
@@ -58,8 +67,9 @@ class WordEncoder:
 
     The tokenizer starts a token at every single space, and ends one between a letter and a mark.
     So the ids of words with the space before them, and of the marks behind, are those of the whole
-    text. Arrow parts the texts and finds the different pieces of a batch; only those meet Python.
-    Texts with longer runs of blanks are encoded whole.
+    text. Arrow parts the texts and finds the different words and pieces of a batch; only those meet
+    Python. Pieces that were not seen for long are forgotten. Texts with longer runs of blanks are
+    encoded whole.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -70,6 +80,7 @@ class WordEncoder:
         self._parted.pre_tokenizer = Steps([Split(_SEPARATOR, "removed"), self._parted.pre_tokenizer])
         self.token_bytes = token_bytes(self._tokenizer)
         self._known: dict[str, bytes] = {"": b""}
+        self._older: dict[str, bytes] = {}
 
     def _learn(self, pieces: Iterable[str]) -> None:
         """Encode many pieces in one string, and part the ids by their bytes."""
@@ -88,39 +99,51 @@ class WordEncoder:
             data = ids.tobytes()
             self._known.update(zip(group, map(data.__getitem__, map(slice, [0, *cuts], cuts))))
 
-    def __call__(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
-        """The ids of each text, in order."""
-        unsafe = {i: text for i, text in enumerate(texts) if text and (_BLANK_RUN.search(text) or _SEPARATOR in text)}
-        safe = pa.array(["" if i in unsafe else text or "" for i, text in enumerate(texts)], pa.large_string())
-        words = pc.split_pattern(pc.replace_substring_regex(safe, _BEFORE_MARK, rf"\1{_SEPARATOR}\2"), " ")
-        pieces = pc.split_pattern(words.flatten(), _SEPARATOR)
-        coded = pieces.flatten().dictionary_encode()
-        text_starts, word_starts = (x.offsets.to_numpy().astype(np.int64) for x in (words, pieces))
-        # All words but the first of a text have a space before them.
-        spaced = np.zeros(len(coded), np.int64)
-        spaced[word_starts[:-1]] = 1
-        spaced[word_starts[text_starts[:-1]]] = 0
-        places = 2 * coded.indices.to_numpy().astype(np.int64) + spaced
-        used = np.zeros(2 * len(coded.dictionary), bool)
-        used[places] = True
-        names = coded.dictionary.to_numpy(zero_copy_only=False)
-        plain, after_space = names[used[::2]].tolist(), names[used[1::2]].tolist()
-        keys = [*plain, *map(" ".__add__, after_space)]
+    def _ids_of(self, pieces: list[str]) -> pa.Array:
         if len(self._known) > _KNOWN_PIECES:
-            self._known = {"": b""}
-        if new := set(keys).difference(self._known):
+            self._older, self._known = self._known, {"": b""}
+        new = set(pieces).difference(self._known)
+        again = new & self._older.keys()
+        self._known.update(zip(again, map(self._older.__getitem__, again)))
+        if new := new - again:
             self._learn(new)
-        row = np.empty(len(used), np.int64)
-        row[np.concatenate([2 * np.flatnonzero(used[::2]), 2 * np.flatnonzero(used[1::2]) + 1])] = np.arange(len(keys))
-        found = pa.array(map(self._known.__getitem__, keys), pa.large_binary()).take(pa.array(row[places]))
-        _, ends, data = found.buffers()
-        ids, ends = np.frombuffer(data or b"", "<u4"), np.frombuffer(ends, np.int64) // 4
-        bounds = ends[word_starts[text_starts]].tolist()
-        for i, (start, end) in enumerate(zip(bounds[:-1], bounds[1:])):
-            if i in unsafe:
-                yield np.array(self._tokenizer.encode(unsafe[i], add_special_tokens=False).ids, "<u4")
+        return pa.array(map(self._known.__getitem__, pieces), pa.large_binary())
+
+    def _encode_words(self, words: pa.Array, after_space: np.ndarray) -> pa.Array:
+        """The ids of each word, as bytes."""
+        pieces = pc.split_pattern(pc.replace_substring_regex(words, _BEFORE_MARK, rf"\1{_SEPARATOR}\2"), _SEPARATOR)
+        coded, starts = pieces.flatten().dictionary_encode(), pieces.offsets.to_numpy()
+        spaced = np.zeros(len(coded), np.int64)
+        spaced[starts[:-1]] = after_space
+        used, places = np.unique(2 * coded.indices.to_numpy().astype(np.int64) + spaced, return_inverse=True)
+        names = coded.dictionary.take(pa.array(used // 2)).to_numpy(zero_copy_only=False).tolist()
+        found = self._ids_of([" " + name if odd else name for name, odd in zip(names, (used % 2).tolist())])
+        _, ends, data = found.take(pa.array(places)).buffers()
+        # A word's pieces lie side by side.
+        ends = np.frombuffer(ends, np.int64)[starts]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends), data])
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, in order; a NULL text has none."""
+        if not len(texts):
+            return
+        texts = texts.fill_null("")
+        unsafe = pc.match_substring_regex(texts, _UNSAFE)
+        words = pc.split_pattern(pc.if_else(unsafe, "", texts), " ")
+        flat, starts = words.flatten(), words.offsets.to_numpy()
+        coded = flat.dictionary_encode()
+        # All words but the first of a text have a space before them.
+        different = pa.concat_arrays([coded.dictionary, flat.take(pa.array(starts[:-1]))])
+        places = coded.indices.to_numpy().astype(np.int64)
+        places[starts[:-1]] = len(coded.dictionary) + np.arange(len(texts))
+        after_space = np.arange(len(different)) < len(coded.dictionary)
+        _, ends, data = self._encode_words(different, after_space).take(pa.array(places)).buffers()
+        ids, bounds = np.frombuffer(data or b"", "<u4"), (np.frombuffer(ends, np.int64)[starts] // 4).tolist()
+        for i, whole in enumerate(unsafe.to_pylist()):
+            if whole:
+                yield np.array(self._tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4")
             else:
-                yield ids[start:end]
+                yield ids[bounds[i] : bounds[i + 1]]
 
 
 def token_bytes(tokenizer: Tokenizer) -> np.ndarray:
@@ -195,26 +218,30 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard = word_encoder(shared.value), TaskContext.get().partitionId()
         held: list[tuple[int | None, np.ndarray]] = []
         size, first, block = 0, 0, 0
 
-        def row() -> pd.DataFrame:
+        def row() -> pa.RecordBatch:
             ids = np.concatenate([x for _, x in held])
             words, n_escapes = pack(ids)
-            ends = np.cumsum([len(x) for _, x in held])
-            return pd.DataFrame(
-                [(shard, block, first, len(ids), n_escapes, words.astype("<u8").tobytes(), [d for d, _ in held], ends)],
-                columns=["shard", "block", "first_id", "n_ids", "n_escapes", "words", "doc_ids", "doc_ends"],
-            )
+            values = {
+                "shard": shard,
+                "block": block,
+                "first_id": first,
+                "n_ids": len(ids),
+                "n_escapes": n_escapes,
+                "words": words.astype("<u8").tobytes(),
+                "doc_ids": [doc_id for doc_id, _ in held],
+                "doc_ends": np.cumsum([len(x) for _, x in held]),
+            }
+            return pa.RecordBatch.from_pylist([values], _BLOCK_TYPES)
 
         for batch in batches:
-            doc_ids = batch["doc_id"].astype("Int64")
-            for doc_id, text_ids in zip(doc_ids, encoder(batch["text"].tolist())):
-                ids = np.append(text_ids, np.uint32(END_ID))
-                held.append((None if doc_id is pd.NA else int(doc_id), ids))
-                size += len(ids)
+            for doc_id, text_ids in zip(batch.column("doc_id").to_pylist(), encoder(batch.column("text"))):
+                held.append((doc_id, np.append(text_ids, np.uint32(END_ID))))
+                size += len(text_ids) + 1
                 if size >= BLOCK_IDS:
                     yield row()
                     held, first, block, size = [], first + size, block + 1, 0
@@ -223,7 +250,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
 
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("tie"))
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    ordered.select("doc_id", "text").mapInPandas(encode, BLOCK_SCHEMA).write.parquet(path)
+    ordered.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, BLOCK_SCHEMA).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

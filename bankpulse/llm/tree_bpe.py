@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -76,7 +77,7 @@ class TreeEncoder:
         self._part_bytes, self._window_bytes = part_bytes, window_bytes
 
     def _encode_stretches(self, texts: list[str]) -> list[np.ndarray]:
-        found = list(self._words(texts))
+        found = list(self._words(pa.array(texts, pa.string())))
         for i, text in enumerate(texts):
             if any(special in text for special in self._specials):
                 found[i] = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
