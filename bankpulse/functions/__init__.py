@@ -1,42 +1 @@
 """Column expressions: text clean-up, clocks and calendar, rule-driven classifiers."""
-
-from bankpulse.functions.classify import (
-    age_bracket,
-    bracket,
-    channel_of,
-    customer_segment,
-    device_type,
-    inactivity_bracket,
-    preferred_of,
-)
-from bankpulse.functions.text import clean_branch_name, clean_contact, normalize_key, strip_ws
-from bankpulse.functions.time import (
-    elapsed_days,
-    midnight,
-    month_start,
-    on_days,
-    round_half_even_int,
-    six_month_start,
-    ts_literal,
-)
-
-__all__ = [
-    "age_bracket",
-    "bracket",
-    "channel_of",
-    "clean_branch_name",
-    "clean_contact",
-    "customer_segment",
-    "device_type",
-    "elapsed_days",
-    "inactivity_bracket",
-    "midnight",
-    "month_start",
-    "normalize_key",
-    "on_days",
-    "preferred_of",
-    "round_half_even_int",
-    "six_month_start",
-    "strip_ws",
-    "ts_literal",
-]

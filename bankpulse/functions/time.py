@@ -30,15 +30,6 @@ def date_literal(value: dt.date | str) -> Column:
     return F.lit(text).cast("date")
 
 
-def as_date(value: Column | dt.date | str) -> Column:
-    """Accept a date column, a date, or ISO text and return a date column."""
-    if isinstance(value, Column):
-        return value
-    if isinstance(value, dt.datetime):
-        return date_literal(value.date())
-    return date_literal(value)
-
-
 def midnight(d: Column) -> Column:
     """Start of a calendar date as a ``timestamp_ntz``."""
     return d.cast("timestamp_ntz")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bankpulse.functions.text import normalize_key
 from bankpulse.functions.time import on_days
+from bankpulse.operators.grouping import join_spread
 from bankpulse.operators.logins import login_type_events
 from bankpulse.operators.transactions import fee_attribution, latest_txn_groups, txn_customers_between
 
@@ -31,7 +32,8 @@ def _pairs_by_username(contracts: DataFrame) -> DataFrame:
 def resolved_login_customers(channel_activity: DataFrame, contracts: DataFrame) -> DataFrame:
     """Login-type events (front office and failures included) with the customers of their contract.
 
-    One row per event and matching customer, or one row with a NULL customer.
+    One row per event and matching customer, or one row with a NULL customer. The events of a
+    shared login meet its customers in many tasks.
     """
     events = (
         login_type_events(channel_activity)
@@ -44,7 +46,8 @@ def resolved_login_customers(channel_activity: DataFrame, contracts: DataFrame)
         )
         .distinct()
     )
-    return events.join(_pairs_by_username(contracts), "username", "left").select(
+    found = join_spread(events, _pairs_by_username(contracts), "username", by="event_id", how="left")
+    return found.select(
         "event_id", "username", "customer_id", "application", "event_message", "event_time"
     )
 
@@ -135,9 +138,10 @@ def follow_up_conversion(
         .filter(F.col("customer_id").isNotNull())
         .select("customer_id", "max_log_in_date")
     )
-    groups = fee_attribution(latest_txn_groups(digital_txns, today, flag_days), fees).filter(
-        F.col("customer_id").isNotNull()
-    )
+    # Only groups of contacted customers, and only fees of the days that groups can have, meet.
+    contacted = follow_ups.select("customer_id").distinct()
+    groups = latest_txn_groups(digital_txns, today, flag_days).join(contacted, "customer_id", "left_semi")
+    groups = fee_attribution(groups, fees.filter(on_days("transaction_date", F.date_sub(today, flag_days), today)))
     return (
         flagged.join(logins, "customer_id", "left")
         .join(groups, "customer_id", "left")

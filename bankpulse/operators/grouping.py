@@ -9,6 +9,10 @@ key; adaptive execution can split a hot key of that join across tasks.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Tasks over which the rows of one key are dealt in a join.
+SPREAD = 16
 
 
 def with_group_measures(df: DataFrame, key: str, *measures: Column, null_keys: bool = True) -> DataFrame:
@@ -24,3 +28,14 @@ def with_group_measures(df: DataFrame, key: str, *measures: Column, null_keys: b
         return df.join(per_key, key)
     per_key = per_key.withColumnRenamed(key, "_group_key")
     return df.join(per_key, df[key].eqNullSafe(per_key["_group_key"])).drop("_group_key")
+
+
+def join_spread(df: DataFrame, small: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:
+    """Join on ``key`` so that the rows of one key are dealt over many tasks by a hash of ``by``.
+
+    For keys known to hold a large share of all rows. ``small``, with few rows for each key, is
+    repeated for every part; ``how`` must keep the rows of ``df`` only.
+    """
+    dealt = df.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(SPREAD)).cast("int"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part")
+    return dealt.join(small.select("*", parts), [key, "_part"], how).drop("_part")

@@ -180,23 +180,32 @@ def recent_login_counts(recent: DataFrame) -> DataFrame:
     """All per-user measures of the recent window in one aggregate.
 
     Outcome counts and rates, channel counts and the preferred channel, and the
-    most used raw device (ties to the lowest code point) come from a single
-    partial-then-final hash aggregate on ``username``.
+    most used raw device (ties to the lowest code point). Events are counted per user and
+    device first, so that the second aggregate sees a few rows for each user.
     """
-    channel = channel_of("device")
-    counts = (
+    per_device = (
         recent.filter(F.col("username").isNotNull())
-        .groupBy("username")
+        .groupBy("username", "device")
         .agg(
+            F.count("*").alias("n"),
             F.count_if(F.col("login_status") == STATUS_FAILED).alias("failed"),
             F.count_if(F.col("login_status") == STATUS_SUCCESS).alias("success"),
-            F.count_if(channel == "App").alias("app"),
-            F.count_if(channel == "USSD").alias("ussd"),
-            F.count_if(channel == "Web").alias("web"),
-            F.count_if(~channel.isin(*COUNTED_CHANNELS)).alias("_other"),
-            F.mode("device", deterministic=True).alias("raw_device"),
         )
     )
+    channel = channel_of("device")
+
+    def attempts(on_channel: Column) -> Column:
+        return F.sum(F.when(on_channel, F.col("n")).otherwise(0))
+
+    counts = per_device.groupBy("username").agg(
+        F.sum("failed").alias("failed"),
+        F.sum("success").alias("success"),
+        attempts(channel == "App").alias("app"),
+        attempts(channel == "USSD").alias("ussd"),
+        attempts(channel == "Web").alias("web"),
+        attempts(~channel.isin(*COUNTED_CHANNELS)).alias("_other"),
+        F.min(F.struct(-F.col("n"), F.col("device")))["device"].alias("raw_device"),
+    )
     failure_rate = _rate(F.col("failed"), F.col("failed") + F.col("success"))
     used = [(F.col(c) > 0).cast("int") for c in ("app", "ussd", "web", "_other")]
     return counts.select(
@@ -269,14 +278,14 @@ def order_by_login_activity(profile: DataFrame) -> DataFrame:
     )
 
 
-def login_profile(logins: DataFrame, recent: DataFrame, as_of: Column, anchor: Column, ordered: bool = True) -> DataFrame:
+def login_profile(logins: DataFrame, recent: DataFrame, as_of: Column, anchor: Column, ordered: bool = True, active_days: int = 91) -> DataFrame:
     """Per digital user with recent logins: channel use, device type, rates, first and last attempts.
 
     Users need rows in every part; tie rows of the first or last attempt multiply
     the user's rows.
     """
     counts = recent_login_counts(recent)
-    joined = counts.join(first_login(logins), "username").join(last_login(logins, as_of, anchor), "username")
+    joined = counts.join(first_login(logins), "username").join(last_login(logins, as_of, anchor, active_days), "username")
     result = joined.select(*LOGIN_PROFILE_COLUMNS)
     if ordered:
         result = order_by_login_activity(result)

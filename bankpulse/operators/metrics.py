@@ -57,12 +57,14 @@ def approx_monthly_reach(digital_txns: DataFrame, geography: DataFrame, rsd: flo
         digital_txns.filter(F.col("customer_id").isNotNull())
         .select("txn_id", "customer_id", month_start("txn_time").alias("month"))
         .distinct()
+        .groupBy("customer_id", "month")
+        .agg(F.count("*").alias("txns"))
     )
     regions = geography.select("customer_id", "region_name")
     return (
         rows.join(regions, "customer_id", "left")
         .groupBy("month", "region_name")
-        .agg(F.count("*").alias("txns"), F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
+        .agg(F.sum("txns").alias("txns"), F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
     )
 
 

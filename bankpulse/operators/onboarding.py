@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankpulse.functions.text import normalize_key
-from bankpulse.functions.time import midnight, six_month_start
+from bankpulse.functions.time import midnight
 from bankpulse.operators.grouping import with_group_measures
 
 REGISTERED = "Registered"
@@ -80,9 +80,10 @@ def onboarded_profiles(enrol_connect: DataFrame, enrol_onboard: DataFrame, bank_
 
 
 def transacting_customers(digital_txns: DataFrame, today: Column, months: int = 6) -> DataFrame:
-    """Distinct ``(username, customer_id)`` of transactions since the month six months back."""
+    """Distinct ``(username, customer_id)`` of transactions since the month ``months`` back."""
+    start = F.trunc(F.add_months(today, -months), "month")
     return (
-        digital_txns.filter((F.col("txn_time") >= midnight(six_month_start(today))) & F.col("customer_id").isNotNull())
+        digital_txns.filter((F.col("txn_time") >= midnight(start)) & F.col("customer_id").isNotNull())
         .select(normalize_key("contract_number").alias("username"), "customer_id")
         .distinct()
     )

@@ -69,11 +69,11 @@ def txn_period(ts: Column | str, anchor: Column, mode: str = "month_number") ->
     return F.abs(diff).cast("int")
 
 
-def recent_transactions(digital_txns: DataFrame, anchor: Column, today: Column, max_period: int = 4, mode: str = "month_number") -> DataFrame:
+def recent_transactions(digital_txns: DataFrame, anchor: Column, today: Column, max_period: int = 4, mode: str = "month_number", months: int = 6) -> DataFrame:
     """Transaction history with ``period < max_period``, normalised username, outcome and period."""
     period = txn_period("txn_time", anchor, mode)
     return (
-        txn_history(digital_txns, today)
+        txn_history(digital_txns, today, months)
         .select(
             *TXN_COLUMNS,
             normalize_key("contract_number").alias("username"),
@@ -84,6 +84,11 @@ def recent_transactions(digital_txns: DataFrame, anchor: Column, today: Column,
     )
 
 
+def txn_totals(recent: DataFrame) -> DataFrame:
+    """Number of transactions per non-NULL username: ``username, total_txns``."""
+    return recent.filter(F.col("username").isNotNull()).groupBy("username").agg(F.count("*").alias("total_txns"))
+
+
 def txn_summary(recent: DataFrame) -> DataFrame:
     """Per username: outcome counts, whole-percent success rate and the latest transaction(s).
 
@@ -236,8 +241,3 @@ def approx_txn_amount_quantiles(digital_txns: DataFrame, accuracy: int = 10000)
         .agg(F.count("*").alias("n"), q.alias("_q"))
         .select("type", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
     )
-
-
-def transactions_since(digital_txns: DataFrame, today: Column) -> DataFrame:
-    """Transactions since the month six months back (used for identity recovery)."""
-    return digital_txns.filter(F.col("txn_time") >= midnight(six_month_start(today)))

@@ -2,8 +2,7 @@
 
 Each report is written with Spark's overwrite commit into its own folder under the
 output root, so running twice, or rerunning after a stop at any point, leaves the
-same four folders. The returned frame counts the data rows that read back from each
-folder.
+same four folders. The returned frame has the rows written to each folder.
 """
 
 from __future__ import annotations
@@ -44,10 +43,7 @@ def daily_report_run(spark: SparkSession, root: str, output_root: str, config: R
     plan = EngagementPlan(tables, config)
     counts = []
     for name, frame in report_frames(plan).items():
-        path = os.path.join(output_root, name)
-        files.csv_export(frame, path)
-        written = files.csv_read(spark, path, frame.schema).count()
-        counts.append((name, written))
+        counts.append((name, files.csv_export(frame, os.path.join(output_root, name))))
     return spark.createDataFrame(counts, "report string, row_count bigint").select(
         "report", F.col("row_count").cast("long")
     )

@@ -168,7 +168,9 @@ class EngagementPlan:
 
     @cached_property
     def login_master(self) -> DataFrame:
-        return logins.login_profile(self.logins, self.recent, self.as_of, self.anchor, ordered=False)
+        return logins.login_profile(
+            self.logins, self.recent, self.as_of, self.anchor, ordered=False, active_days=self.config.active_days
+        )
 
     @cached_property
     def successful(self) -> DataFrame:
@@ -210,7 +212,7 @@ class EngagementPlan:
     # -- transactions ---------------------------------------------------------
     @cached_property
     def recent_txns(self) -> DataFrame:
-        return transactions.recent_transactions(self.t.digital_txns, self.anchor, self.today, self.config.txn_max_period)
+        return transactions.recent_transactions(self.t.digital_txns, self.anchor, self.today, self.config.txn_max_period, months=self.config.txn_months_back)
 
     @cached_property
     def txn_summary(self) -> DataFrame:
@@ -218,7 +220,7 @@ class EngagementPlan:
 
     @cached_property
     def txn_totals(self) -> DataFrame:
-        return self.txn_summary.select("username", "total_txns").distinct()
+        return transactions.txn_totals(self.recent_txns)
 
     # -- profile-level results -----------------------------------------------
     def profile_personas(self) -> DataFrame:
@@ -301,13 +303,18 @@ class EngagementPlan:
         then keeps the most recently used profile.
         """
         summary = self._profile_summary()
+        named = F.col("username").isNotNull()
         if rollup == "one_profile":
-            kept = one_row_per(summary, ["customer_id"])
-        elif rollup == "all_profiles":
-            kept = one_row_per(summary, ["customer_id", "username"])
-        else:
+            return (
+                one_row_per(summary, ["customer_id"])
+                .withColumn("no_profiles", named.cast("long"))
+                .withColumn("all_txns", F.when(named, F.col("total_txns")).otherwise(0).cast("long"))
+                .withColumn("highest_login", F.col("last_login_attempt"))
+                .fillna("Inactive", subset=["customer_status"])
+            )
+        if rollup != "all_profiles":
             raise ValueError(f"unknown rollup {rollup!r}")
-        named = F.col("username").isNotNull()
+        kept = one_row_per(summary, ["customer_id", "username"])
         kept = with_group_measures(
             kept,
             "customer_id",
@@ -316,9 +323,7 @@ class EngagementPlan:
             F.max("last_login_attempt").alias("highest_login"),
             null_keys=False,
         )
-        if rollup == "all_profiles":
-            kept = one_row_per(kept, ["customer_id"])
-        return kept.fillna("Inactive", subset=["customer_status"])
+        return one_row_per(kept, ["customer_id"]).fillna("Inactive", subset=["customer_status"])
 
     def customer_engagement(self, rollup: str = "one_profile") -> DataFrame:
         """The engagement report: one row per active bank customer with a digital profile."""

@@ -8,6 +8,9 @@ cluster's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+import os
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bankpulse.config import DEFAULT_CONFIG, ReportConfig
@@ -17,7 +20,7 @@ from bankpulse.plans import persona_movement as movement
 from bankpulse.plans import status
 from bankpulse.plans.daily_run import daily_report_run as run_daily_reports
 from bankpulse.plans.engagement import EngagementPlan
-from bankpulse.session import fresh_work_path
+from bankpulse.session import fresh_work_path, shared_work_dir
 from bankpulse.sources import files
 from bankpulse.sources.tables import Tables, required_columns_check as check_columns, table_path
 from bankpulse.streaming import feeds
@@ -27,9 +30,14 @@ def _plan(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CONFIG)
     return EngagementPlan(Tables(spark, root), config)
 
 
-def _written_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
-    """Write a report as comma-separated text into a fresh shared folder; return the rows read back."""
-    return files.csv_round_trip(spark, report, fresh_work_path(spark, name))
+def _report_folder(spark: SparkSession, root: str, name: str) -> str:
+    """The folder of one report on the tables under ``root``; the same on every run, which replaces its content."""
+    return os.path.join(shared_work_dir(spark), "reports", f"{zlib.crc32(root.encode()):08x}", name)
+
+
+def _written_report(spark: SparkSession, root: str, report: DataFrame, name: str) -> DataFrame:
+    """Write a report as comma-separated text; return the rows read back."""
+    return files.csv_round_trip(spark, report, _report_folder(spark, root, name))
 
 
 # -- accounts and customers ---------------------------------------------------------
@@ -85,7 +93,7 @@ def _customer_geography(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_geography_report(spark: SparkSession, root: str) -> DataFrame:
     """Branch and region of every customer, as written to the geography file."""
-    return _written_report(spark, _customer_geography(spark, root), "customer-geography")
+    return _written_report(spark, root, _customer_geography(spark, root), "customer-geography")
 
 
 def active_bank_customer_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -260,7 +268,8 @@ def persona_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_engagement_report(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(spark, root).customer_engagement()
+    """One row per active bank customer with a digital profile, as written to the engagement file."""
+    return _written_report(spark, root, _plan(spark, root).customer_engagement(), "customer-engagement")
 
 
 # -- transactions and fees ------------------------------------------------------------------
@@ -273,7 +282,7 @@ def txn_history(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_transactions_report(spark: SparkSession, root: str) -> DataFrame:
     """Transactions of about four months, as written to the recent-transactions file."""
-    return _written_report(spark, _plan(spark, root).recent_txns, "recent-transactions")
+    return _written_report(spark, root, _plan(spark, root).recent_txns, "recent-transactions")
 
 
 def txn_period_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -357,7 +366,7 @@ def follow_up_conversion_report(spark: SparkSession, root: str) -> DataFrame:
     report = campaigns.follow_up_conversion(
         p.t.follow_up_contacts, p.t.channel_activity, p.contracts, p.t.digital_txns, fee_postings(spark, root), p.today
     )
-    return _written_report(spark, report, "follow-up-conversion")
+    return _written_report(spark, root, report, "follow-up-conversion")
 
 
 def campaign_conversion_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -447,14 +456,14 @@ def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_activity_extract(spark: SparkSession, root: str, partitions: int = 8) -> DataFrame:
-    """The channel event table copied into a fresh lake folder in ``partitions`` event-id ranges."""
+    """The channel event table copied into the lake in ``partitions`` event-id ranges."""
     t = Tables(spark, root)
-    return files.extract_table(t.channel_activity, fresh_work_path(spark, "channel-activity"), partitions, "event_id")
+    return files.extract_table(t.channel_activity, _report_folder(spark, root, "channel-activity"), partitions, "event_id")
 
 
 def daily_report_run(spark: SparkSession, root: str) -> DataFrame:
     """The four report folders for the default reporting time, written under the shared folder."""
-    out = fresh_work_path(spark, "daily-reports")
+    out = _report_folder(spark, root, "daily")
     return run_daily_reports(spark, root, out, DEFAULT_CONFIG)
 
 

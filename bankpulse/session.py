@@ -26,11 +26,6 @@ TEXTS_PER_BATCH = "1000"
 _SHIPPED: set[str] = set()
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

@@ -6,7 +6,7 @@ rerun after a stop at any point leaves the same folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,9 +31,14 @@ CSV_OPTIONS: dict[str, str] = {
 EMPTY_MARKER = "\u0000"
 
 
-def csv_export(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of comma-separated part files with a header, replacing ``path``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def csv_export(df: DataFrame, path: str) -> int:
+    """Write ``df`` as a folder of comma-separated part files with a header, replacing ``path``.
+
+    Returns the number of rows, counted while they are written.
+    """
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("n_rows")).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return seen.get["n_rows"]
 
 
 def csv_read(spark: SparkSession, path: str, schema: T.StructType, mode: str = "FAILFAST") -> DataFrame:
@@ -66,14 +71,22 @@ def csv_round_trip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def extract_table(df: DataFrame, path: str, partitions: int, key: str) -> DataFrame:
-    """Copy a table into the lake as Parquet, split into ``partitions`` ranges of ``key``.
+    """Copy a table into the lake as Parquet, read in ``partitions`` ranges of the whole number ``key``.
 
-    Range partitioning samples the key to find split points, so each output file holds
-    one contiguous key range; every row is written exactly once and repeats stay.
+    Each range is a filtered read, whose bounds let Parquet skip other row groups, and no row is
+    shuffled. Every row is written exactly once and repeats stay; NULL keys go with the first range.
     """
     if partitions < 1:
         raise ValueError("partitions must be positive")
-    df.repartitionByRange(partitions, key).write.mode("overwrite").parquet(path)
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        low = high = 0
+    bounds = [low + (high - low + 1) * k // partitions for k in range(partitions + 1)]
+    at, copied = F.col(key), df.where(F.col(key).isNull() | (F.col(key) < bounds[1]))
+    for start, end in zip(bounds[1:], bounds[2:]):
+        if start < end:
+            copied = copied.unionByName(df.where((at >= start) & (at < end)))
+    copied.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -198,8 +198,3 @@ def validate_inputs(tables: Tables, names: list[str] | None = None) -> None:
                 bad.append(f"{name}.{column}: expected {expected}, found {found.get(column)}")
     if bad:
         raise MissingColumnsError("; ".join(bad))
-
-
-def select_required(df: DataFrame, name: str) -> DataFrame:
-    """Project a table onto its declared columns, in declared order."""
-    return df.select(*[F.col(c) for c, _ in REQUIRED_COLUMNS[name]])
