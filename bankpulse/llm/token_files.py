@@ -46,7 +46,7 @@ _BLOCK_TYPES = pa.schema(
         ("doc_ends", pa.list_(pa.int32())),
     ]
 )
-#: Pieces of text that an encoder remembers, and characters that it encodes at a time.
+#: Pieces of text that an encoder remembers at least, and characters that it encodes at a time.
 _KNOWN_PIECES, _CHARS_AT_ONCE = 400_000, 2_000
 #: Parts the pieces of a word, and those that are encoded in one string.
 _SEPARATOR = "\0"
@@ -72,13 +72,14 @@ class WordEncoder:
     encoded whole.
     """
 
-    def __init__(self, tokenizer: str) -> None:
+    def __init__(self, tokenizer: str, remembered: int = _KNOWN_PIECES) -> None:
         # Spark already runs one task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer, self._parted = Tokenizer.from_str(tokenizer), Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = self._parted.encode_special_tokens = True
         self._parted.pre_tokenizer = Steps([Split(_SEPARATOR, "removed"), self._parted.pre_tokenizer])
         self.token_bytes = token_bytes(self._tokenizer)
+        self._remembered = remembered
         self._known: dict[str, bytes] = {"": b""}
         self._older: dict[str, bytes] = {}
 
@@ -100,7 +101,7 @@ class WordEncoder:
             self._known.update(zip(group, map(data.__getitem__, map(slice, [0, *cuts], cuts))))
 
     def _ids_of(self, pieces: list[str]) -> pa.Array:
-        if len(self._known) > _KNOWN_PIECES:
+        if len(self._known) > self._remembered:
             self._older, self._known = self._known, {"": b""}
         new = set(pieces).difference(self._known)
         again = new & self._older.keys()

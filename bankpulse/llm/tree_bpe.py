@@ -16,8 +16,9 @@ The ids are therefore those that the tokenizers library gives for the whole text
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -27,11 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bankpulse.llm.token_files import word_encoder
+from bankpulse.llm.token_files import WordEncoder
 
 #: Bytes of a part that is encoded at once, and of a join's first window on either side.
 PART_BYTES, WINDOW_BYTES = 4096, 96
 GUARD = 32
+#: Pieces of text that an encoder remembers; a second Python process decodes beside it.
+REMEMBERED = 150_000
 
 
 class Part(NamedTuple):
@@ -62,6 +65,14 @@ def _common_token(a: np.ndarray, b: np.ndarray, low: int, high: int) -> tuple[in
     return None
 
 
+@lru_cache(maxsize=1)
+def _unlimited(tokenizer: str) -> Tokenizer:
+    found = Tokenizer.from_str(tokenizer)
+    found.no_truncation()
+    found.no_padding()
+    return found
+
+
 class TreeEncoder:
     """Encodes texts of any length; ``part_bytes`` and ``window_bytes`` change no ids.
 
@@ -69,18 +80,21 @@ class TreeEncoder:
     """
 
     def __init__(self, tokenizer: str, part_bytes: int = PART_BYTES, window_bytes: int = WINDOW_BYTES) -> None:
-        self._words = word_encoder(tokenizer)
-        self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._words = WordEncoder(tokenizer, REMEMBERED)
+        self._file = tokenizer
+        self._specials = [token["content"] for token in json.loads(tokenizer)["added_tokens"]]
         self._part_bytes, self._window_bytes = part_bytes, window_bytes
 
+    @cached_property
+    def _library(self) -> Tokenizer:
+        """The tokenizer that sees special tokens, for the few stretches with their strings."""
+        return _unlimited(self._file)
+
     def _encode_stretches(self, texts: list[str]) -> list[np.ndarray]:
         found = list(self._words(pa.array(texts, pa.string())))
         for i, text in enumerate(texts):
             if any(special in text for special in self._specials):
-                found[i] = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+                found[i] = np.array(self._library.encode(text, add_special_tokens=False).ids, "<u4")
         return found
 
     def _parts(self, stretches: list[tuple[bytes, int, int]]) -> list[Part]:
@@ -181,7 +195,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decoder = Tokenizer.from_str(shared.value)
+        decoder = _unlimited(shared.value)
         for rows in batches:
             ids = [[] if row is None else row.tolist() for row in rows]
             yield pd.Series(decoder.decode_batch(ids, skip_special_tokens=False), dtype=object)
