@@ -17,7 +17,7 @@ The ids are therefore those that the tokenizers library gives for the whole text
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property, lru_cache
 from typing import NamedTuple
 
@@ -35,6 +35,8 @@ PART_BYTES, WINDOW_BYTES = 4096, 96
 GUARD = 32
 #: Pieces of text that an encoder remembers; a second Python process decodes beside it.
 REMEMBERED = 150_000
+#: Characters, or ids, of all rows that are worked on together.
+ROWS_SIZE = 600_000
 
 
 class Part(NamedTuple):
@@ -167,6 +169,20 @@ class TreeEncoder:
         return whole
 
 
+def _few_rows(rows: Iterable) -> Iterator[list]:
+    """Rows with a length, or None, in lists of bounded size; a longer row is alone."""
+    held, size = [], 0
+    for row in rows:
+        length = 0 if row is None else len(row)
+        if held and size + length > ROWS_SIZE:
+            yield held
+            held, size = [], 0
+        held.append(row)
+        size += length
+    if held:
+        yield held
+
+
 @lru_cache(maxsize=1)
 def tree_encoder(tokenizer: str) -> TreeEncoder:
     return TreeEncoder(tokenizer)
@@ -183,7 +199,9 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = tree_encoder(shared.value)
         for texts in batches:
-            yield pd.Series([ids.astype(np.int32) for ids in encoder(texts.tolist())], dtype=object)
+            found = (ids.astype(np.int32) for some in _few_rows(texts) for ids in encoder(some))
+            yield pd.Series(list(found), dtype=object)
+            pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.struct("*").alias("doc")).withColumn("token_ids", encode("doc.text"))
     return rows.withColumn("n_tokens", F.size("token_ids").cast("long"))
@@ -197,7 +215,10 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         decoder = _unlimited(shared.value)
         for rows in batches:
-            ids = [[] if row is None else row.tolist() for row in rows]
-            yield pd.Series(decoder.decode_batch(ids, skip_special_tokens=False), dtype=object)
+            found = []
+            for some in _few_rows(rows):
+                ids = [[] if row is None else row.tolist() for row in some]
+                found += decoder.decode_batch(ids, skip_special_tokens=False)
+            yield pd.Series(found, dtype=object)
 
     return encoded.withColumn("decoded", decode("token_ids"))
