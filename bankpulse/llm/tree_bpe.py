@@ -34,9 +34,9 @@ from bankpulse.llm.token_files import WordEncoder
 PART_BYTES, WINDOW_BYTES = 4096, 96
 GUARD = 32
 #: Pieces of text that an encoder remembers; a second Python process decodes beside it.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 #: Characters, or ids, of all rows that are worked on together.
-ROWS_SIZE = 600_000
+ROWS_SIZE = 1_200_000
 
 
 class Part(NamedTuple):
