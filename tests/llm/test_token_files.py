@@ -1,8 +1,10 @@
 """Simple-8b coding and token files: exact round trips."""
 
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,8 +38,19 @@ def plain_ids(text, tokenizer):
 
 
 def test_word_by_word_gives_the_ids_of_the_whole(tokenizer):
-    for text, ids in zip(TEXTS, token_files.WordEncoder(tokenizer)(TEXTS)):
-        assert ids.tolist() == plain_ids(text, tokenizer), text
+    rng = random.Random(1)
+    made = ["".join(rng.choices("ab'st Zé_7² \n\t .,!東\0\u3000-ǅ\u0301", k=rng.randint(0, 60))) for _ in range(2000)]
+    texts = [*TEXTS, *made]
+    whole = Tokenizer.from_str(tokenizer)
+    whole.encode_special_tokens = True
+    wanted = whole.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    # With room for few pieces, most are forgotten and learned again.
+    for remembered in (10, 100_000):
+        encoder = token_files.WordEncoder(tokenizer, remembered)
+        found = [ids for start in range(0, len(texts), 300) for ids in encoder(pa.array(texts[start : start + 300], pa.string()))]
+        assert len(found) == len(texts)
+        for text, ids, plain in zip(texts, found, wanted):
+            assert ids.tolist() == plain.ids, repr(text)
 
 
 def test_files_hold_every_document_in_order(spark, tokenizer):
