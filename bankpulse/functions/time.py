@@ -40,6 +40,11 @@ def elapsed_days(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(MICROS_PER_DAY)
 
 
+def micros(ts: Column | str) -> Column:
+    """Microseconds since 1970 as a long, whatever the session's time zone."""
+    return F.timestamp_diff("MICROSECOND", ts_literal("1970-01-01 00:00:00"), _col(ts))
+
+
 def round_half_even_int(x: Column) -> Column:
     """Round a double half to even and return an int; NULL stays NULL."""
     return F.bround(x, 0).cast("int")

@@ -7,7 +7,7 @@ adaptive execution, which measures sizes at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankpulse.functions.classify import age_bracket, customer_segment
@@ -195,3 +195,40 @@ def active_bank_customer_flags(profiles: DataFrame, summary: DataFrame) -> DataF
         .join(active, "customer_id", "left")
         .select("customer_id", F.coalesce("_hit", F.lit(0)).cast("int").alias("is_active_bank_customer"))
     )
+
+
+def account_status_history(account_snapshots: DataFrame) -> DataFrame:
+    """The daily snapshots as periods in which an account's customer, branch, status and closure stay the same.
+
+    A period lasts until the day before the next one begins, also over days on which the account was
+    not delivered; ``missing_days`` counts these among the days that have snapshots at all. The last
+    period has no end. Exact repeats count once. An account has one row a day, so its window stays small.
+    """
+    state = ["customer_id", "branch_id", "account_status", "closure_flag"]
+    rows = account_snapshots.select("account_number", "reporting_date", *state).distinct()
+    # One row for each calendar day at most.
+    all_days = account_snapshots.select("reporting_date").filter("reporting_date IS NOT NULL").distinct()
+    every_day = Window.orderBy("reporting_date")
+    days = all_days.select(
+        "reporting_date",
+        F.row_number().over(every_day).alias("day_no"),
+        F.count("*").over(every_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n_days"),
+    )
+    account = Window.partitionBy("account_number")
+    in_order = account.orderBy("reporting_date")
+    seen = (
+        rows.join(F.broadcast(days), "reporting_date")
+        .withColumn("missed", F.col("day_no") - F.row_number().over(in_order))
+        .withColumn("missed_in_all", F.col("n_days") - F.count("*").over(account))
+        .withColumn("before", F.lag(F.struct(*state)).over(in_order))
+    )
+    starts = seen.filter(~F.struct(*state).eqNullSafe(F.col("before")))
+    until = F.date_sub(F.lead("reporting_date").over(in_order), 1)
+    missing = F.coalesce(F.lead("missed").over(in_order), F.col("missed_in_all")) - F.col("missed")
+    return starts.select(
+        "account_number",
+        *state,
+        F.col("reporting_date").alias("valid_from"),
+        until.alias("valid_to"),
+        missing.cast("long").alias("missing_days"),
+    )

@@ -56,3 +56,21 @@ SELECT DISTINCT ob.customer_id,
        CAST(CASE WHEN ob.customer_id IN (SELECT customer_id FROM asum WHERE status = 'A') THEN 1 ELSE 0 END AS INTEGER)
          AS is_active_bank_customer
 FROM ob WHERE ob.customer_id IS NOT NULL"""
+
+ACCOUNT_STATUS_HISTORY = """
+WITH s AS (SELECT DISTINCT account_number, customer_id, branch_id, account_status, closure_flag, reporting_date FROM account_snapshots),
+b AS (
+  SELECT *, lag(reporting_date) OVER w IS NULL
+            OR (customer_id, branch_id, account_status, closure_flag) IS DISTINCT FROM
+               (lag(customer_id) OVER w, lag(branch_id) OVER w, lag(account_status) OVER w, lag(closure_flag) OVER w) AS starts
+  FROM s WINDOW w AS (PARTITION BY account_number ORDER BY reporting_date)),
+p AS (
+  SELECT account_number, customer_id, branch_id, account_status, closure_flag, reporting_date AS valid_from,
+         lead(reporting_date) OVER (PARTITION BY account_number ORDER BY reporting_date) - 1 AS valid_to
+  FROM b WHERE starts),
+d AS (SELECT DISTINCT reporting_date FROM account_snapshots)
+SELECT p.account_number, p.customer_id, p.branch_id, p.account_status, p.closure_flag, p.valid_from,
+       CAST(p.valid_to AS DATE) AS valid_to, count(*) - count(s.account_number) AS missing_days
+FROM p JOIN d ON d.reporting_date >= p.valid_from AND (p.valid_to IS NULL OR d.reporting_date <= p.valid_to)
+LEFT JOIN s ON s.account_number = p.account_number AND s.reporting_date = d.reporting_date
+GROUP BY ALL"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankpulse.functions.text import normalize_key
+from bankpulse.functions.text import clean_contact, normalize_key, strip_ws
 from bankpulse.functions.time import on_days
 from bankpulse.operators.grouping import join_spread
 from bankpulse.operators.logins import login_type_events
@@ -199,3 +199,24 @@ def lead_follow_up_status(follow_ups: DataFrame, leads: DataFrame) -> DataFrame:
         F.when(F.col("_lead").isNotNull(), TRANSFORMED).otherwise(NOT_TRANSFORMED).alias("follow_up_status"),
         "persona",
     )
+
+
+def next_contact_list(
+    engagement: DataFrame, bank_customers: DataFrame, follow_ups: DataFrame, today: Column, engaged: str, rest_days: int = 30
+) -> DataFrame:
+    """Whom to call next: customers of the engagement report whose persona is not ``engaged``.
+
+    Customers contacted in the last ``rest_days`` days are left in peace, since the success of such
+    a contact is still open. Customers without a phone number in the master table are left out.
+    """
+    phones = bank_customers.select("customer_id", clean_contact("phone").alias("contact"))
+    contacted = follow_ups.groupBy("customer_id").agg(F.to_date(F.max("contacted_on")).alias("last_contacted"))
+    candidates = engagement.filter(~F.col("persona").eqNullSafe(engaged)).select(
+        "customer_id", "name", "branch", "region", "persona", "last_login_attempt"
+    )
+    return (
+        candidates.join(phones.filter(strip_ws("contact") != ""), "customer_id")
+        .join(contacted, "customer_id", "left")
+        .filter(F.col("last_contacted").isNull() | (F.col("last_contacted") < F.date_sub(today, rest_days)))
+        .select("customer_id", "name", "contact", "branch", "region", "persona", "last_login_attempt", "last_contacted")
+    )

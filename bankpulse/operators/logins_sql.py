@@ -108,3 +108,23 @@ DAILY_LOGIN_SUMMARY = f"""
 SELECT CAST(event_time AS DATE) AS event_date, application, event_message, count(DISTINCT event_id) AS attempts,
        count(DISTINCT {norm('username')}) AS users
 FROM channel_activity WHERE transaction_type = 'LoginTransaction' GROUP BY 1, 2, 3"""
+
+DIGITAL_SESSIONS = f"""
+WITH e AS (
+  SELECT DISTINCT event_id, {norm('username')} AS username, event_time AS done_at, transaction_type = 'LoginTransaction' AS login,
+         lower(event_message) = 'success' AS success
+  FROM channel_activity WHERE application <> 'FRONTOFFICE'),
+t AS (SELECT DISTINCT txn_id, {norm('contract_number')} AS username, txn_time AS done_at, status, amount FROM digital_txns),
+a AS (
+  SELECT username, done_at, login, success, NULL AS txn_id, NULL AS status, NULL AS amount FROM e WHERE username IS NOT NULL
+  UNION ALL SELECT username, done_at, NULL, NULL, txn_id, status, amount FROM t WHERE username IS NOT NULL),
+g AS (
+  SELECT *, CASE WHEN done_at - lag(done_at) OVER (PARTITION BY username ORDER BY done_at) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM a),
+v AS (SELECT *, sum(starts) OVER (PARTITION BY username ORDER BY done_at) AS visit FROM g)
+SELECT username, min(done_at) AS session_start, max(done_at) AS session_end,
+       count(*) FILTER (login) AS logins, count(*) FILTER (login AND success) AS successful_logins,
+       count(*) FILTER (NOT login) AS other_events, count(txn_id) AS txns,
+       count(*) FILTER (status = 'Executed') AS executed_txns,
+       CAST(coalesce(sum(amount) FILTER (status = 'Executed'), 0) AS DECIMAL(28, 2)) AS executed_amount
+FROM v GROUP BY username, visit"""

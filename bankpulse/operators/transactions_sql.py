@@ -57,3 +57,18 @@ SELECT CAST(date_trunc('month', txn_time) AS DATE) AS month, type, count(*) AS a
        CAST(COALESCE(sum(CASE WHEN status = 'Executed' THEN amount END), 0) AS DECIMAL(28, 2)) AS executed_amount,
        count(DISTINCT customer_id) AS customers
 FROM (SELECT DISTINCT * FROM digital_txns) GROUP BY 1, 2"""
+
+CHARGE_RECONCILIATION = with_ctes(
+    FEES_CTE,
+    "tx AS (SELECT DISTINCT txn_id, account_number, type, txn_time FROM digital_txns WHERE status = 'Executed')",
+    """m AS (
+  SELECT fp.*, tx.txn_id, tx.type, tx.txn_time
+  FROM fp LEFT JOIN tx ON tx.account_number = fp.account_number
+   AND tx.txn_time BETWEEN fp.transaction_date - INTERVAL 24 HOUR AND fp.transaction_date
+  QUALIFY row_number() OVER (PARTITION BY fp.posting_id ORDER BY tx.txn_time DESC NULLS LAST, tx.txn_id) = 1)""",
+) + """
+SELECT txn_id, posting_id, account_number, type, txn_time, transaction_date, charge_amount,
+       CASE WHEN txn_id IS NULL THEN 'no transaction' ELSE 'charged' END AS outcome FROM m
+UNION ALL
+SELECT txn_id, NULL, account_number, type, txn_time, NULL, NULL, 'not charged'
+FROM tx WHERE txn_id NOT IN (SELECT txn_id FROM m WHERE txn_id IS NOT NULL)"""

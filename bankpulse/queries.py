@@ -14,12 +14,12 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 
 from bankpulse.config import DEFAULT_CONFIG, ReportConfig
-from bankpulse.operators import accounts, campaigns, identity, key_audit, logins, metrics, onboarding, transactions, uplift
+from bankpulse.operators import accounts, campaigns, identity, key_audit, logins, metrics, onboarding, reconciliation, sessions, transactions, uplift
 from bankpulse.plans import lapse_risk as lapses
 from bankpulse.plans import persona_movement as movement
 from bankpulse.plans import status
 from bankpulse.plans.daily_run import daily_report_run as run_daily_reports
-from bankpulse.plans.engagement import EngagementPlan
+from bankpulse.plans.engagement import PERSONA_BOTH, EngagementPlan
 from bankpulse.session import fresh_work_path, shared_work_dir
 from bankpulse.sources import files
 from bankpulse.sources.tables import Tables, required_columns_check as check_columns, table_path
@@ -63,6 +63,11 @@ def account_details(spark: SparkSession, root: str) -> DataFrame:
     return accounts.account_details(p.open_snapshot, p.t.bank_accounts, p.t.customer_details, p.t.branch_dim)
 
 
+def account_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of unchanged status of every account."""
+    return accounts.account_status_history(Tables(spark, root).account_snapshots)
+
+
 def account_summary(spark: SparkSession, root: str) -> DataFrame:
     return _plan(spark, root).account_summary
 
@@ -191,6 +196,12 @@ def daily_login_summary(spark: SparkSession, root: str) -> DataFrame:
     return metrics.daily_login_summary(Tables(spark, root).channel_activity)
 
 
+def digital_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's visits to the digital channels, and what came of them."""
+    t = Tables(spark, root)
+    return sessions.digital_sessions(t.channel_activity, t.digital_txns)
+
+
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     return metrics.approx_daily_active_users(_plan(spark, root).logins)
 
@@ -315,6 +326,11 @@ def fee_attribution(spark: SparkSession, root: str) -> DataFrame:
     return transactions.fee_attribution(groups, fee_postings(spark, root))
 
 
+def charge_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Digital charges and the executed transactions behind them, with what is missing on either side."""
+    return reconciliation.charge_reconciliation(fee_postings(spark, root), Tables(spark, root).digital_txns)
+
+
 def monthly_fee_income(spark: SparkSession, root: str) -> DataFrame:
     return transactions.monthly_fee_income(fee_postings(spark, root), Tables(spark, root).bank_accounts)
 
@@ -389,6 +405,14 @@ def lead_follow_up_status(spark: SparkSession, root: str) -> DataFrame:
     return campaigns.lead_follow_up_status(t.follow_up_contacts, t.get("leads"))
 
 
+def next_contact_list(spark: SparkSession, root: str) -> DataFrame:
+    """Active customers to call in the next campaign."""
+    p = _plan(spark, root)
+    return campaigns.next_contact_list(
+        p.customer_engagement(), p.t.bank_customers, p.t.follow_up_contacts, p.today, PERSONA_BOTH, p.config.follow_up_days
+    )
+
+
 def follow_up_uplift(spark: SparkSession, root: str) -> DataFrame:
     """Per contact method, how many more dormant customers return than comparable ones nobody contacted."""
     p = _plan(spark, root)
@@ -467,7 +491,6 @@ def daily_report_run(spark: SparkSession, root: str) -> DataFrame:
     return run_daily_reports(spark, root, out, DEFAULT_CONFIG)
 
 
-
 # -- streams ---------------------------------------------------------------------------------
 # Each stream reads the table as its feed until no input is left (available-now
 # trigger), keeping its checkpoint and results in a fresh shared folder.

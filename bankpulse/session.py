@@ -73,6 +73,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """An empty file that says a step is complete; nothing happens if it is there already."""
+    fs, p = _fs_path(spark, path)
+    fs.createNewFile(p)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this job created earlier in the same run."""
     fs, p = _fs_path(spark, path)

@@ -8,7 +8,8 @@ a stop at any point resumes where the last committed batch ended.
 Two patterns are used:
 
 * The event table is an append-only file sink (exactly once through the sink's
-  commit log) behind ``dropDuplicates`` on ``event_id``, whose state remembers every event.
+  commit log) behind ``dropDuplicates`` on ``event_id``, whose state remembers every event
+  on disk.
 * Maintained results (daily counts, hourly totals, per-user latest login) keep a
   store of per-batch partial rows written under a folder named by batch id, so a
   replayed batch overwrites exactly what it wrote before. After each batch, only the
@@ -20,6 +21,8 @@ Two patterns are used:
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bankpulse.functions.text import normalize_key
 from bankpulse.operators.logins import FRONT_OFFICE, LOGIN_TYPE
-from bankpulse.session import is_file, path_exists, remove_own_folder
+from bankpulse.session import create_marker, is_file, path_exists, remove_own_folder
 from bankpulse.sources.tables import table_schema
 
 
@@ -48,6 +51,33 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+#: State kept in RocksDB: on the executors' disks, with one memory limit for all of a machine's
+#: stores, and saved to the checkpoint as changes instead of whole copies.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for a stream that starts inside; it copies them, and the caller's return after."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 # -- event table -------------------------------------------------------------------------
 
 
@@ -57,7 +87,9 @@ def login_event_ingest(
     """Append the channel-event feed to a table partitioned by ``event_date``, once per event.
 
     The stream's state remembers every ``event_id``, so that files may land in any order and
-    an event may be delivered again at any time. Late events keep their own ``event_date``.
+    an event may be delivered again at any time. It lies on disk, so that an executor's memory
+    does not grow with the history. A stream begun with another kind of state keeps that kind.
+    Late events keep their own ``event_date``.
     """
     events = (
         read_feed(spark, source, "channel_activity", max_files_per_trigger)
@@ -71,7 +103,8 @@ def login_event_ingest(
         .option("checkpointLocation", checkpoint)
         .option("path", target)
     )
-    return _start(writer, available_now)
+    with _settings(spark, STATE_ON_DISK):
+        return _start(writer, available_now)
 
 
 def read_event_table(spark: SparkSession, target: str) -> DataFrame:
@@ -249,6 +282,22 @@ def read_last_login(spark: SparkSession, target: str) -> DataFrame:
 
 # -- transaction table with upserts ------------------------------------------------------------
 
+#: Transaction numbers in one partition of the index of dates.
+IDS_PER_RANGE = 1_000_000
+
+
+def _dates_by_id(rows: DataFrame) -> DataFrame:
+    """Index rows: where a transaction is stored, by the range its number lies in."""
+    id_range = F.floor(F.col("txn_id") / IDS_PER_RANGE).cast("long").alias("id_range")
+    return rows.select("txn_id", "txn_date", id_range).distinct()
+
+
+def _earlier_dates(spark: SparkSession, index: str, batch: DataFrame) -> DataFrame:
+    """The dates that held transactions of this batch before; only their ranges of the index are read."""
+    ids = _dates_by_id(batch)
+    stored = spark.read.schema(ids.schema).parquet(index).where(_in_partitions("id_range", _touched(ids, "id_range")))
+    return stored.join(ids.select("txn_id"), "txn_id", "left_semi").select("txn_date")
+
 
 def txn_ingest_upsert(
     spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1,
@@ -264,7 +313,12 @@ def txn_ingest_upsert(
     The merged partitions are staged under the checkpoint folder first. A batch that stopped
     while it replaced partitions finds them complete there and publishes them again; it
     never merges with a table that is only half replaced.
+
+    An index beside the stream's progress tells which dates hold a transaction. New transactions
+    have high numbers, so a batch reads little of it, and of the table only the dates it changes.
     """
+    index = posixpath.join(checkpoint, "dates-by-id")
+    whole = posixpath.join(index, "_WHOLE")
     feed = read_feed(spark, source, "digital_txns", max_files_per_trigger).withColumn("txn_date", F.to_date("txn_time"))
 
     def publish(staged: str) -> None:
@@ -279,10 +333,14 @@ def txn_ingest_upsert(
         rows = batch
         if path_exists(spark, target):
             current = read_txn_table(spark, target)
-            # Two columns of the whole table tell where earlier deliveries are.
-            earlier = current.select("txn_id", "txn_date").join(batch.select("txn_id"), "txn_id", "left_semi")
-            dates = _touched(batch.select("txn_date").unionByName(earlier.select("txn_date")), "txn_date")
-            rows = current.where(_in_partitions("txn_date", dates)).unionByName(batch)
+            if not path_exists(spark, whole):
+                # A table from before there was an index is listed once, again after a stop on the way.
+                _write_batch_store(_dates_by_id(current), index, -1, "id_range")
+            held = batch.select("txn_date").unionByName(_earlier_dates(spark, index, batch))
+            rows = current.where(_in_partitions("txn_date", _touched(held, "txn_date"))).unionByName(batch)
+        # Before the table changes, so that no stored row is ever missing from the index.
+        _write_batch_store(_dates_by_id(batch), index, batch_id, "id_range")
+        create_marker(spark, whole)
         writer = merged_deliveries(rows).write.mode("overwrite").partitionBy("txn_date")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(staged)
         publish(staged)

@@ -335,3 +335,36 @@ def test_batches_read_only_the_partitions_they_touch(spark, work):
     assert [r["event_id"] for r in read.collect()] == [2]
     plan = read._jdf.queryExecution().executedPlan().toString()
     assert "2024-03-02" in plan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_upsert_reads_only_the_index_ranges_and_dates_it_needs(spark, work):
+    index = f"{work}/dates-by-id"
+    far = 5 * feeds.IDS_PER_RANGE
+    stored = spark.createDataFrame([(1, dt.date(2024, 3, 1)), (far, dt.date(2024, 3, 2))], "txn_id long, txn_date date")
+    feeds._write_batch_store(feeds._dates_by_id(stored), index, 0, "id_range")
+    batch = spark.createDataFrame([(far, dt.date(2024, 3, 9)), (far + 1, dt.date(2024, 3, 9))], stored.schema)
+    earlier = feeds._earlier_dates(spark, index, batch)
+    assert [r["txn_date"] for r in earlier.collect()] == [dt.date(2024, 3, 2)]
+    plan = earlier._jdf.queryExecution().executedPlan().toString()
+    assert "id_range" in plan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_upsert_lists_a_table_that_has_no_index_yet(spark, work):
+    target, checkpoint = f"{work}/table", f"{work}/checkpoint"
+    _land(spark, work, "t1", TXNS_1, "digital_txns")
+    _run(feeds.txn_ingest_upsert(spark, f"{work}/landing", target, checkpoint))
+    shutil.rmtree(f"{checkpoint}/dates-by-id")
+    _land(spark, work, "t2", TXNS_2, "digital_txns")
+    _run(feeds.txn_ingest_upsert(spark, f"{work}/landing", target, checkpoint))
+    got = [tuple(r) for r in feeds.read_txn_table(spark, target).orderBy("txn_id").collect()]
+    assert got == expected_latest_txns(TXNS_1 + TXNS_2)
+
+
+def test_event_ids_are_remembered_on_disk_and_settings_return(spark, work):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    _land(spark, work, "e1", EVENTS_1, "channel_activity")
+    _run(feeds.login_event_ingest(spark, f"{work}/landing", f"{work}/table", f"{work}/checkpoint"))
+    assert spark.conf.get(key, None) == before
+    with open(f"{work}/checkpoint/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
