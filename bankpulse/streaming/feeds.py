@@ -1,9 +1,11 @@
 """Structured Streaming jobs over the channel-event and transaction feeds.
 
 Feeds arrive as Parquet files in a landing folder, in arrival (``ingested_at``)
-order; the file source reads them oldest first, ``max_files_per_trigger`` per
-micro-batch. Every job keeps its progress in a checkpoint folder, so a restart after
-a stop at any point resumes where the last committed batch ended.
+order; the file source reads them oldest first. A micro-batch takes what has arrived, up to
+``BATCH_BYTES``, or ``max_files_per_trigger`` files where a caller sets it. So a backlog takes
+few batches, and a feed that is followed live takes small ones. Every job keeps its progress
+in a checkpoint folder, so a restart after a stop at any point resumes where the last
+committed batch ended.
 
 Two patterns are used:
 
@@ -35,9 +37,20 @@ from bankpulse.session import create_marker, is_file, path_exists, remove_own_fo
 from bankpulse.sources.tables import table_schema
 
 
-def read_feed(spark: SparkSession, source: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+#: Bytes of feed files in one micro-batch. Each batch rereads the late days it touches, so it should hold many days.
+BATCH_BYTES = 1_000_000_000
+
+#: Files that a batch writes into one partition, at most.
+FILES_PER_PARTITION = 4
+
+
+def read_feed(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over a landing folder (or a single file) of Parquet feed files."""
-    reader = spark.readStream.schema(table_schema(table)).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(table_schema(table))
+    if max_files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, source):
         # The file source lists a folder; a one-character class turns the single file
         # into a pattern that matches exactly that file.
@@ -45,6 +58,12 @@ def read_feed(spark: SparkSession, source: str, table: str, max_files_per_trigge
     return reader.parquet(source)
 
 
+def _gathered(rows: DataFrame, partition: str) -> DataFrame:
+    """Rows of one partition brought into few tasks, since every task writes its own file into each partition."""
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(FILES_PER_PARTITION))
+    return rows.repartition(partition, part)
+
+
 def _start(writer, available_now: bool) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -82,7 +101,8 @@ def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 def login_event_ingest(
-    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1, available_now: bool = True
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Append the channel-event feed to a table partitioned by ``event_date``, once per event.
 
@@ -118,7 +138,8 @@ def read_event_table(spark: SparkSession, target: str) -> DataFrame:
 def _write_batch_store(batch: DataFrame, store: str, batch_id: int, partition: str) -> None:
     """Write this batch's partial rows under ``batch=<id>``; a replay overwrites only them."""
     (
-        batch.withColumn("batch", F.lit(batch_id))
+        _gathered(batch, partition)
+        .withColumn("batch", F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition, "batch")
@@ -139,7 +160,8 @@ def _in_partitions(partition: str, values: list) -> Column:
 
 def _refresh(result: DataFrame, target: str, partition: str) -> None:
     """Replace only the partitions present in ``result``."""
-    result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(target)
+    writer = _gathered(result, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition).parquet(target)
 
 
 def _store_rows(spark: SparkSession, store: str, touched: list, partition: str) -> DataFrame:
@@ -175,7 +197,7 @@ def streaming_daily_login_counts(
     def apply(batch: DataFrame, batch_id: int) -> None:
         partial = batch.distinct()
         _write_batch_store(partial, store, batch_id, "event_date")
-        touched = _touched(partial, "event_date")
+        touched = _touched(batch, "event_date")
         _refresh(daily_counts_from(_store_rows(spark, store, touched, "event_date")), target, "event_date")
 
     writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -214,7 +236,7 @@ def streaming_hourly_txn_totals(
     def apply(batch: DataFrame, batch_id: int) -> None:
         partial = batch.distinct()
         _write_batch_store(partial, store, batch_id, "txn_date")
-        touched = _touched(partial, "txn_date")
+        touched = _touched(batch, "txn_date")
         _refresh(hourly_totals_from(_store_rows(spark, store, touched, "txn_date")), target, "txn_date")
 
     writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -238,7 +260,7 @@ def latest_from(bounds: DataFrame) -> DataFrame:
 
 
 def streaming_last_login(
-    spark: SparkSession, source: str, store: str, target: str, checkpoint: str, max_files_per_trigger: int = 1,
+    spark: SparkSession, source: str, store: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep each user's latest login attempt, with its device and status, as events arrive.

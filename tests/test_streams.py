@@ -368,3 +368,47 @@ def test_event_ids_are_remembered_on_disk_and_settings_return(spark, work):
     assert spark.conf.get(key, None) == before
     with open(f"{work}/checkpoint/offsets/0") as offsets:
         assert "RocksDBStateStoreProvider" in offsets.read()
+
+
+# Each stream as a function of (session, landing folder, work folder), with the folder its rows are written to.
+STREAMS = {
+    "last_login": (
+        "channel_activity", "store",
+        lambda s, src, w, **k: feeds.streaming_last_login(s, src, f"{w}/store", f"{w}/result", f"{w}/checkpoint", **k),
+    ),
+}
+
+
+def _made_up_rows(table, n):
+    """Made-up logins or transactions of one day, each by another user."""
+    day = T(2024, 3, 1)
+    if table == "channel_activity":
+        return [(i, f"user{i}", "WEB", "LoginTransaction", "Success", day, day, None) for i in range(n)]
+    return [(i, i, f"c{i}", i, day, "EXECUTED", "BILL", "OUT", D("1.00"), None, day) for i in range(n)]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_backlog_takes_one_batch_and_few_files(spark, work, name):
+    table, written, start = STREAMS[name]
+    rows = _made_up_rows(table, 3000)
+    _land(spark, work, "b1", rows[:1500], table)
+    _land(spark, work, "b2", rows[1500:], table)
+    _run(start(spark, f"{work}/landing", work))
+    commits = f"{work}/checkpoint/stream/commits" if name == "txn_upsert" else f"{work}/checkpoint/commits"
+    assert [f for f in os.listdir(commits) if f.isdigit()] == ["0"]
+    for folder, _, files in os.walk(f"{work}/{written}"):
+        assert len([f for f in files if f.endswith(".parquet")]) <= feeds.FILES_PER_PARTITION, folder
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_small_batches_give_the_result_of_one_batch(spark, work, name):
+    table, _, start = STREAMS[name]
+    chunks = [EVENTS_1, EVENTS_2, EVENTS_3] if table == "channel_activity" else [TXNS_1, TXNS_2]
+    for i, chunk in enumerate(chunks):
+        _land(spark, work, f"s{i}", chunk, table)
+    results = []
+    for folder, options in (("one", {}), ("many", {"max_files_per_trigger": 1})):
+        _run(start(spark, f"{work}/landing", f"{work}/{folder}", **options))
+        result = spark.read.parquet(f"{work}/{folder}/result")
+        results.append(sorted((tuple(r) for r in result.select(sorted(result.columns)).collect()), key=str))
+    assert results[0] == results[1]
