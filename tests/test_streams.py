@@ -376,6 +376,10 @@ STREAMS = {
         "channel_activity", "store",
         lambda s, src, w, **k: feeds.streaming_last_login(s, src, f"{w}/store", f"{w}/result", f"{w}/checkpoint", **k),
     ),
+    "daily_counts": (
+        "channel_activity", "store",
+        lambda s, src, w, **k: feeds.streaming_daily_login_counts(s, src, f"{w}/store", f"{w}/result", f"{w}/checkpoint", **k),
+    ),
 }
 
 
