@@ -322,7 +322,7 @@ def _earlier_dates(spark: SparkSession, index: str, batch: DataFrame) -> DataFra
 
 
 def txn_ingest_upsert(
-    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1,
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Merge the transaction feed into a table keyed by ``txn_id``, partitioned by ``txn_date``.
@@ -363,7 +363,7 @@ def txn_ingest_upsert(
         # Before the table changes, so that no stored row is ever missing from the index.
         _write_batch_store(_dates_by_id(batch), index, batch_id, "id_range")
         create_marker(spark, whole)
-        writer = merged_deliveries(rows).write.mode("overwrite").partitionBy("txn_date")
+        writer = _gathered(merged_deliveries(rows), "txn_date").write.mode("overwrite").partitionBy("txn_date")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(staged)
         publish(staged)
         # The marker goes first: a half removed folder must not look complete.

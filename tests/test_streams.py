@@ -380,6 +380,10 @@ STREAMS = {
         "channel_activity", "store",
         lambda s, src, w, **k: feeds.streaming_daily_login_counts(s, src, f"{w}/store", f"{w}/result", f"{w}/checkpoint", **k),
     ),
+    "txn_upsert": (
+        "digital_txns", "checkpoint/dates-by-id",
+        lambda s, src, w, **k: feeds.txn_ingest_upsert(s, src, f"{w}/result", f"{w}/checkpoint", **k),
+    ),
 }
 
 
