@@ -384,6 +384,10 @@ STREAMS = {
         "digital_txns", "checkpoint/dates-by-id",
         lambda s, src, w, **k: feeds.txn_ingest_upsert(s, src, f"{w}/result", f"{w}/checkpoint", **k),
     ),
+    "hourly_totals": (
+        "digital_txns", "store",
+        lambda s, src, w, **k: feeds.streaming_hourly_txn_totals(s, src, f"{w}/store", f"{w}/result", f"{w}/checkpoint", **k),
+    ),
 }
 
 
