@@ -71,13 +71,16 @@ def _start(writer, available_now: bool) -> StreamingQuery:
 
 
 #: State kept in RocksDB: on the executors' disks, with one memory limit for all of a machine's
-#: stores, and saved to the checkpoint as changes instead of whole copies.
+#: stores. Each commit writes a store's new rows to disk: kept in memory as a log of changes, they
+#: would use up that limit, and the stores that are still filled would write tiny files.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    # Counting the rows would look up every key once more.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -101,7 +104,7 @@ def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 def login_event_ingest(
-    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1,
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append the channel-event feed to a table partitioned by ``event_date``, once per event.
@@ -117,7 +120,7 @@ def login_event_ingest(
         .withColumn("event_date", F.to_date("event_time"))
     )
     writer = (
-        events.writeStream.format("parquet")
+        _gathered(events, "event_date").writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("event_date")
         .option("checkpointLocation", checkpoint)

@@ -376,6 +376,10 @@ STREAMS = {
         "channel_activity", "store",
         lambda s, src, w, **k: feeds.streaming_last_login(s, src, f"{w}/store", f"{w}/result", f"{w}/checkpoint", **k),
     ),
+    "event_ingest": (
+        "channel_activity", "result",
+        lambda s, src, w, **k: feeds.login_event_ingest(s, src, f"{w}/result", f"{w}/checkpoint", **k),
+    ),
     "daily_counts": (
         "channel_activity", "store",
         lambda s, src, w, **k: feeds.streaming_daily_login_counts(s, src, f"{w}/store", f"{w}/result", f"{w}/checkpoint", **k),
@@ -424,3 +428,14 @@ def test_small_batches_give_the_result_of_one_batch(spark, work, name):
         result = spark.read.parquet(f"{work}/{folder}/result")
         results.append(sorted((tuple(r) for r in result.select(sorted(result.columns)).collect()), key=str))
     assert results[0] == results[1]
+
+
+def test_a_stream_begun_with_state_logs_goes_on_without_them(spark, work, monkeypatch):
+    _land(spark, work, "l1", EVENTS_1, "channel_activity")
+    with monkeypatch.context() as patched:
+        patched.setitem(feeds.STATE_ON_DISK, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        _run(feeds.login_event_ingest(spark, f"{work}/landing", f"{work}/table", f"{work}/checkpoint"))
+    _land(spark, work, "l2", EVENTS_2, "channel_activity")
+    _run(feeds.login_event_ingest(spark, f"{work}/landing", f"{work}/table", f"{work}/checkpoint"))
+    ids = [r["event_id"] for r in feeds.read_event_table(spark, f"{work}/table").collect()]
+    assert sorted(ids) == sorted({r[0] for r in EVENTS_1 + EVENTS_2})
