@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from bankpulse.functions.text import clean_contact, normalize_key, strip_ws
 from bankpulse.functions.time import on_days
 from bankpulse.operators.grouping import join_spread
-from bankpulse.operators.logins import login_type_events
-from bankpulse.operators.transactions import fee_attribution, latest_txn_groups, txn_customers_between
+from bankpulse.operators.logins import LOGIN_TYPE, login_type_events
+from bankpulse.operators.transactions import fee_attribution, latest_txn_groups, latest_txns, txn_customers_between
 
 TRANSFORMED = "TRANSFORMED"
 NOT_TRANSFORMED = "NOT_TRANSFORMED"
@@ -52,6 +52,22 @@ def resolved_login_customers(channel_activity: DataFrame, contracts: DataFrame)
     )
 
 
+def latest_login_events(channel_activity: DataFrame, today: Column, days: int) -> DataFrame:
+    """The latest login-type event of each username in ``today - days .. today``.
+
+    A user logged in during a shorter period up to ``today`` exactly if this event lies in it, so
+    that questions about several such periods share one read of the events.
+    """
+    return (
+        login_type_events(channel_activity)
+        .filter(on_days("event_time", F.date_sub(today, days), today))
+        .groupBy(normalize_key("username").alias("username"))
+        .agg(F.max("event_time").alias("event_time"))
+        .filter(F.col("username").isNotNull())
+        .withColumn("transaction_type", F.lit(LOGIN_TYPE))
+    )
+
+
 def login_customers_between(channel_activity: DataFrame, contracts: DataFrame, first: Column, last: Column) -> DataFrame:
     """Distinct customers whose contract has a login-type event dated ``first .. last``."""
     users = (
@@ -130,17 +146,19 @@ def follow_up_conversion(
     Rows multiply by the customer's usernames, transaction groups and fees, so summing
     ``charge_amount`` over this report over-counts; sum the fee postings instead.
     """
-    flagged = contact_login_flags(follow_ups, channel_activity, contracts, today, flag_days)
-    txn_keys = txn_customers_between(digital_txns, F.date_sub(today, flag_days), today)
+    latest = latest_login_events(channel_activity, today, max(flag_days, login_days))
+    flagged = contact_login_flags(follow_ups, latest, contracts, today, flag_days)
+    txns = latest_txns(digital_txns, today, flag_days)
+    txn_keys = txn_customers_between(txns, F.date_sub(today, flag_days), today)
     flagged = _mark(flagged, txn_keys, "did_transact", TRANSACTED, NOT_TRANSACTED)
     logins = (
-        last_login_dates(channel_activity, contracts, today, login_days)
+        last_login_dates(latest, contracts, today, login_days)
         .filter(F.col("customer_id").isNotNull())
         .select("customer_id", "max_log_in_date")
     )
     # Only groups of contacted customers, and only fees of the days that groups can have, meet.
     contacted = follow_ups.select("customer_id").distinct()
-    groups = latest_txn_groups(digital_txns, today, flag_days).join(contacted, "customer_id", "left_semi")
+    groups = latest_txn_groups(txns, today, flag_days).join(contacted, "customer_id", "left_semi")
     groups = fee_attribution(groups, fees.filter(on_days("transaction_date", F.date_sub(today, flag_days), today)))
     return (
         flagged.join(logins, "customer_id", "left")

@@ -162,6 +162,17 @@ def last_login(logins: DataFrame, as_of: Column, anchor: Column, active_days: in
     )
 
 
+def outermost_logins(logins: DataFrame) -> DataFrame:
+    """The first and the last attempt of each ``(username, device, login_status)``, as two rows like those of ``logins``.
+
+    ``first_login`` and ``last_login`` find the same in these rows as in all logins, and both then
+    rest on one read of the events.
+    """
+    return login_attempt_bounds(logins).select(
+        "username", "device", "login_status", F.explode(F.array("first_attempt", "last_attempt")).alias("login_time")
+    )
+
+
 def last_login_times(logins: DataFrame) -> DataFrame:
     """Latest attempt per non-NULL username: ``username, last_login_attempt``."""
     return (
@@ -285,7 +296,8 @@ def login_profile(logins: DataFrame, recent: DataFrame, as_of: Column, anchor: C
     the user's rows.
     """
     counts = recent_login_counts(recent)
-    joined = counts.join(first_login(logins), "username").join(last_login(logins, as_of, anchor, active_days), "username")
+    ends = outermost_logins(logins)
+    joined = counts.join(first_login(ends), "username").join(last_login(ends, as_of, anchor, active_days), "username")
     result = joined.select(*LOGIN_PROFILE_COLUMNS)
     if ordered:
         result = order_by_login_activity(result)

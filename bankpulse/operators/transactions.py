@@ -131,6 +131,18 @@ def executed_txn_volume(digital_txns: DataFrame, today: Column, days: int = 90)
     )
 
 
+def latest_txns(digital_txns: DataFrame, today: Column, days: int = 30) -> DataFrame:
+    """Latest time per known customer, type, amount and account in ``today - days .. today``.
+
+    These rows answer for the customers and for the groups of that period, with one read.
+    """
+    return (
+        digital_txns.filter(on_days("txn_time", F.date_sub(today, days), today) & F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "type", "amount", "account_number")
+        .agg(F.max("txn_time").alias("txn_time"))
+    )
+
+
 def latest_txn_groups(digital_txns: DataFrame, today: Column, days: int = 30) -> DataFrame:
     """Latest transaction date per customer, type, amount and account in ``today - days .. today``."""
     return (
