digital_sessions: shuffle each action once before its slot is added up

Symptom: Finding visits wrote and read almost five times as much shuffle data as the tables it reads.
Evidence: Events and transactions were dealt by all their columns to drop repeated deliveries, then dealt again by user and half-hour slot to be added up, and the sums a third time by user.
Fix: Actions are dealt by user name and slot at once. Repeats of an action share both, so they are dropped and added up in the same task. Names are normalised only after that, and slots of two spellings of one name may overlap. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 607 -> 622 s, shuffle 3.72 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 738 -> 872 MB; at 6 GB of input CPU 2816 -> 2439 s, shuffle 22.58 -> 14.26 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 570 -> 688 MB; with hot keys, at 1 GB of input CPU 595 -> 563 s, shuffle 3.35 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 839 -> 872 MB.

@@ -18,18 +18,31 @@ def _one_if(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False)).cast("long")
 
 
-def digital_actions(channel_activity: DataFrame, digital_txns: DataFrame) -> DataFrame:
-    """One row for each event outside the front office and each transaction, with what it counts as."""
-    events = (
-        channel_activity.filter(F.col("application").isNotNull() & (F.col("application") != FRONT_OFFICE))
-        .select("event_id", "username", "transaction_type", "event_message", "event_time")
-        .distinct()
+def _in_slots(rows: DataFrame, name: str, time: str, slot_micros: int) -> DataFrame:
+    """``rows`` with ``slot``, the start of their slot of the clock; equal names and slots lie in one task.
+
+    Rows without a name or a time are left out.
+    """
+    known = rows.filter(F.col(name).isNotNull() & F.col(time).isNotNull())
+    at = micros(time)
+    return known.withColumn("slot", at - F.pmod(at, F.lit(slot_micros))).repartition(name, "slot")
+
+
+def digital_actions(channel_activity: DataFrame, digital_txns: DataFrame, slot_micros: int) -> DataFrame:
+    """One row for each event outside the front office and each transaction, with what it counts as.
+
+    ``username`` is spelled as delivered. Repeated deliveries share it and their slot, so that they
+    meet where the slot is added up, and the actions are shuffled only once.
+    """
+    events = channel_activity.filter(F.col("application").isNotNull() & (F.col("application") != FRONT_OFFICE)).select(
+        "event_id", "username", "transaction_type", "event_message", "event_time"
     )
     login = _one_if(F.col("transaction_type") == LOGIN_TYPE)
     executed = _one_if(F.col("status") == EXECUTED)
     zero = F.lit(0).cast("long")
-    from_events = events.select(
-        normalize_key("username").alias("username"),
+    from_events = _in_slots(events, "username", "event_time", slot_micros).distinct().select(
+        "username",
+        "slot",
         F.col("event_time").alias("at"),
         login.alias("logins"),
         (login * _one_if(F.lower("event_message") == "success")).alias("successful_logins"),
@@ -38,9 +51,10 @@ def digital_actions(channel_activity: DataFrame, digital_txns: DataFrame) -> Dat
         zero.alias("executed_txns"),
         F.lit(0).cast("decimal(18,2)").alias("executed_amount"),
     )
-    txns = distinct_txns(digital_txns.select("txn_id", "contract_number", "txn_time", "status", "amount"))
-    from_txns = txns.select(
-        normalize_key("contract_number").alias("username"),
+    txns = digital_txns.select("txn_id", "contract_number", "txn_time", "status", "amount")
+    from_txns = distinct_txns(_in_slots(txns, "contract_number", "txn_time", slot_micros)).select(
+        F.col("contract_number").alias("username"),
+        "slot",
         F.col("txn_time").alias("at"),
         zero.alias("logins"),
         zero.alias("successful_logins"),
@@ -49,7 +63,7 @@ def digital_actions(channel_activity: DataFrame, digital_txns: DataFrame) -> Dat
         executed.alias("executed_txns"),
         F.when(executed == 1, F.col("amount")).alias("executed_amount"),
     )
-    return from_events.unionByName(from_txns).filter(F.col("username").isNotNull() & F.col("at").isNotNull())
+    return from_events.unionByName(from_txns)
 
 
 def digital_sessions(channel_activity: DataFrame, digital_txns: DataFrame, pause_minutes: int = 30) -> DataFrame:
@@ -60,16 +74,18 @@ def digital_sessions(channel_activity: DataFrame, digital_txns: DataFrame, pause
     neighbouring slots, as a few rows a day. Actions without a user or a time are left out.
     """
     pause = pause_minutes * MICROS_PER_MINUTE
-    at = micros("at")
     sums = [F.sum(c).alias(c) for c in COUNTS]
     amount = F.sum("executed_amount").alias("executed_amount")
     slots = (
-        digital_actions(channel_activity, digital_txns)
-        .groupBy("username", (at - F.pmod(at, F.lit(pause))).alias("slot"))
+        digital_actions(channel_activity, digital_txns, pause)
+        .groupBy("username", "slot")
         .agg(F.min("at").alias("first"), F.max("at").alias("last"), *sums, amount)
+        .withColumn("username", normalize_key("username"))
     )
-    in_order = Window.partitionBy("username").orderBy("slot")
-    new = F.coalesce(micros("first") - micros(F.lag("last").over(in_order)) > pause, F.lit(True))
+    in_order = Window.partitionBy("username").orderBy("first")
+    # Slots of two spellings of one name can overlap, so the latest action so far counts.
+    so_far = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.coalesce(micros("first") - micros(so_far) > pause, F.lit(True))
     numbered = slots.withColumn("new", new.cast("int")).withColumn("visit", F.sum("new").over(in_order))
     visits = numbered.groupBy("username", "visit").agg(
         F.min("first").alias("session_start"), F.max("last").alias("session_end"), *sums, amount

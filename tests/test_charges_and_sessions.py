@@ -51,6 +51,36 @@ def test_a_pause_of_exactly_half_an_hour_keeps_a_visit_together(spark):
     ]
 
 
+def test_repeated_and_incomplete_actions_are_shuffled_once_before_they_are_added_up(spark):
+    def event(i, user, time, kind="LoginTransaction"):
+        return dict(event_id=i, username=user, event_time=time, transaction_type=kind, event_message="Success", application="APP")
+
+    events = [event(1, "ann", at(9)), event(1, "ann", at(9)), event(1, "ANN", at(9)), event(1, "ann", at(9), None)]
+    events += [event(2, "ann", None), event(None, "ann", at(9, 29)), event(3, None, at(9)), event(4, " ", at(9))]
+    txn = dict(txn_id=1, contract_number="ann", txn_time=at(9, 59), status="Executed", amount=None)
+    txns = [txn, txn, dict(txn, status=None), dict(txn, txn_time=None), dict(txn, contract_number=None)]
+    got = digital_sessions(rows_of(spark, "channel_activity", events), rows_of(spark, "digital_txns", txns))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("", at(9), at(9), 1, 1, 0, 0, 0, Decimal("0.00")),
+        ("ann", at(9), at(9, 59), 3, 3, 1, 2, 1, Decimal("0.00")),
+    ]
+    ran = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # Events, transactions, and the sums of each user's slots.
+    assert ran.count("Exchange hashpartitioning") == 3
+
+
+def test_spellings_of_one_user_join_one_visit(spark):
+    rows = [(" ann", at(9)), ("ANN", at(9, 5)), (" ann", at(9, 29)), ("ann", at(9, 59)), ("ann", at(10, 30))]
+    events = [
+        dict(event_id=i, username=name, event_time=time, transaction_type="Enquiry", application="WEB") for i, (name, time) in enumerate(rows)
+    ]
+    got = digital_sessions(rows_of(spark, "channel_activity", events), rows_of(spark, "digital_txns", []))
+    assert sorted(tuple(r)[:6] for r in got.collect()) == [
+        ("ann", at(9), at(9, 59), 0, 0, 4),
+        ("ann", at(10, 30), at(10, 30), 0, 0, 1),
+    ]
+
+
 def test_charges_go_to_the_latest_transaction_within_a_day(spark):
     def txn(i, time, account=7, status="Executed"):
         return dict(txn_id=i, account_number=account, txn_time=time, status=status, type="BILL")
