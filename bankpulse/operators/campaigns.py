@@ -35,18 +35,14 @@ def resolved_login_customers(channel_activity: DataFrame, contracts: DataFrame)
     One row per event and matching customer, or one row with a NULL customer. The events of a
     shared login meet its customers in many tasks.
     """
-    events = (
-        login_type_events(channel_activity)
-        .select(
-            "event_id",
-            normalize_key("username").alias("username"),
-            "application",
-            "event_message",
-            "event_time",
-        )
-        .distinct()
+    events = login_type_events(channel_activity).select(
+        "event_id",
+        normalize_key("username").alias("username"),
+        "application",
+        "event_message",
+        "event_time",
     )
-    found = join_spread(events, _pairs_by_username(contracts), "username", by="event_id", how="left")
+    found = join_spread(events, _pairs_by_username(contracts), "username", by="event_id", how="left", once=True)
     return found.select(
         "event_id", "username", "customer_id", "application", "event_message", "event_time"
     )

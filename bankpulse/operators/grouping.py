@@ -30,12 +30,15 @@ def with_group_measures(df: DataFrame, key: str, *measures: Column, null_keys: b
     return df.join(per_key, df[key].eqNullSafe(per_key["_group_key"])).drop("_group_key")
 
 
-def join_spread(df: DataFrame, small: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:
+def join_spread(df: DataFrame, small: DataFrame, key: str, by: str, how: str = "inner", once: bool = False) -> DataFrame:
     """Join on ``key`` so that the rows of one key are dealt over many tasks by a hash of ``by``.
 
     For keys known to hold a large share of all rows. ``small``, with few rows for each key, is
-    repeated for every part; ``how`` must keep the rows of ``df`` only.
+    repeated for every part; ``how`` must keep the rows of ``df`` only. With ``once``, equal rows of
+    ``df`` count once: they are dealt to the same task, so that the join needs no second shuffle of them.
     """
     dealt = df.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(SPREAD)).cast("int"))
+    if once:
+        dealt = dealt.repartition(key, "_part").distinct()
     parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part")
     return dealt.join(small.select("*", parts), [key, "_part"], how).drop("_part")

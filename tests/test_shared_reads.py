@@ -1,4 +1,4 @@
-"""Reports that ask several questions of one large table read it once, and get the same answers."""
+"""Reports that ask several questions of one large table read and shuffle it once, and get the same answers."""
 
 import datetime as dt
 from decimal import Decimal
@@ -93,3 +93,16 @@ def test_follow_up_conversion_reads_logins_and_transactions_once(spark, stored,
     ]
     assert reads(got, "event_time") == 1
     assert reads(got, "txn_time") == 1
+
+
+def test_resolved_logins_drop_repeats_where_they_meet_their_customers(spark, stored):
+    events = [login(1, "U1 ", at(1)), login(1, "U1 ", at(1)), login(1, "u1", at(2)), login(2, "u9", at(1)), login(3, None, at(1), None)]
+    events += [login(3, None, at(1), None), login(None, "u1", None), dict(login(4, "u1", at(1)), transaction_type=None)]
+    pairs = spark.createDataFrame([("u1", 1), ("u1", 1), ("u1", 2), ("u1", None), (None, 3)], "contract_number string, customer_id long")
+    got = campaigns.resolved_login_customers(stored("channel_activity", events), pairs)
+    planned = got._jdf.queryExecution().executedPlan().toString()
+    assert sorted((tuple(r)[:3] for r in got.collect()), key=str) == sorted(
+        [(i, "u1", c) for i in (1, 1, None) for c in (1, 2, None)] + [(2, "u9", None), (3, None, None)], key=str
+    )
+    # The logins once, the customers once to drop repeats and once to meet the logins.
+    assert planned.count("Exchange hashpartitioning") == 3
