resolved_login_customers: never broadcast the repeated customers

Symptom: On larger tables the job stopped for lack of memory to build a broadcast table.
Evidence: Each customer of a username is repeated for sixteen parts of the join, but Spark's size estimate doesn't count the copies, so it broadcast a table far over its limit. The code before failed on 28 million events with 5 GB of memory.
Fix: The join always merges sorted rows, whose memory doesn't grow with the number of customers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 366 -> 363 s, shuffle 1.74 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 268 -> 671 MB; at 6 GB of input CPU 1365 -> 1208 s, shuffle 10.68 -> 6.70 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.20 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 436 -> 621 MB; with hot keys, at 1 GB of input CPU 370 -> 331 s, shuffle 1.69 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 738 MB.

@@ -41,4 +41,5 @@ def join_spread(df: DataFrame, small: DataFrame, key: str, by: str, how: str = "
     if once:
         dealt = dealt.repartition(key, "_part").distinct()
     parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part")
-    return dealt.join(small.select("*", parts), [key, "_part"], how).drop("_part")
+    # The copies are many times larger than the estimate of ``small`` says, so they are never broadcast.
+    return dealt.join(small.select("*", parts).hint("merge"), [key, "_part"], how).drop("_part")

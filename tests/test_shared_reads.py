@@ -98,7 +98,8 @@ def test_follow_up_conversion_reads_logins_and_transactions_once(spark, stored,
 def test_resolved_logins_drop_repeats_where_they_meet_their_customers(spark, stored):
     events = [login(1, "U1 ", at(1)), login(1, "U1 ", at(1)), login(1, "u1", at(2)), login(2, "u9", at(1)), login(3, None, at(1), None)]
     events += [login(3, None, at(1), None), login(None, "u1", None), dict(login(4, "u1", at(1)), transaction_type=None)]
-    pairs = spark.createDataFrame([("u1", 1), ("u1", 1), ("u1", 2), ("u1", None), (None, 3)], "contract_number string, customer_id long")
+    enrolled = [("u1", 1), ("u1", 1), ("u1", 2), ("u1", None), (None, 3)]
+    pairs = stored("enrol_onboard", [dict(contract_number=n, customer_id=c) for n, c in enrolled]).select("contract_number", "customer_id")
     got = campaigns.resolved_login_customers(stored("channel_activity", events), pairs)
     planned = got._jdf.queryExecution().executedPlan().toString()
     assert sorted((tuple(r)[:3] for r in got.collect()), key=str) == sorted(
@@ -106,3 +107,4 @@ def test_resolved_logins_drop_repeats_where_they_meet_their_customers(spark, sto
     )
     # The logins once, the customers once to drop repeats and once to meet the logins.
     assert planned.count("Exchange hashpartitioning") == 3
+    assert "Broadcast" not in planned
